@@ -277,3 +277,39 @@ def row_counts(t: Tables, names=COUNTED_TABLES) -> DataFrame:
 
 ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in COUNTED_TABLES)
+
+
+# --------------------------------------------------------------------------- timestamps
+
+
+def rating_timestamp(t: Tables) -> DataFrame:
+    """Submitted ratings' fractional epochs as timestamps and back as whole microseconds."""
+    from reelrank.functions.ratings import epoch_micros, micros_to_timestamp, timestamp_to_micros
+    r = t.new_ratings
+    ts = micros_to_timestamp(epoch_micros(F.col("rated_epoch")))
+    return r.select(*PAIR, "rated_epoch", ts.alias("rated_at")).withColumn(
+        "epoch_micros", timestamp_to_micros(F.col("rated_at")))
+
+
+RATING_TIMESTAMP_SQL = """
+SELECT user_id, movie_id, rated_epoch, make_timestamp(CAST(round(rated_epoch * 1000000) AS BIGINT)) AS rated_at,
+       CAST(round(rated_epoch * 1000000) AS BIGINT) AS epoch_micros FROM new_ratings
+"""
+
+READ_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, make_timestamp(CAST(round(rated_epoch * 1000000) AS BIGINT)) AS rated_at FROM ratings
+"""
+
+READ_MOVIES_SQL = "SELECT movie_id, title, genres FROM movies"
+
+READ_LINKS_SQL = """
+SELECT movie_id, imdb_id, tmdb_id, 'base' AS source FROM links
+UNION ALL SELECT movie_id, imdb_id, tmdb_id, 'extra' FROM extra_links
+"""
+
+READ_NEW_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, make_timestamp(CAST(round(rated_epoch * 1000000) AS BIGINT)) AS rated_at
+FROM new_ratings
+"""
+
+READ_USERS_SQL = "SELECT user_name, user_id FROM registry"

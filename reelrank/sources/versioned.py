@@ -76,10 +76,17 @@ class VersionedTable:
         for name, df in parts.items():
             (df.write.mode("overwrite").format(self.fmt).options(**self.write_options)
              .save(self.version_path(version, name)))
-        commit = self.spark.createDataFrame([(version, note)], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self.commit(version, note)
         return version
 
+    def next_version(self) -> int:
+        return (self.current_version() or 0) + 1
+
+    def commit(self, version: int, note: str = "") -> None:
+        """Make a fully written version visible to readers."""
+        row = self.spark.createDataFrame([(version, note)], _COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.commits_path)
+
     def read(self, version: int | None = None, part: str | None = None) -> DataFrame:
         if version is None:
             version = self.current_version()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelrank.operators import lookups, scoring, search
+from reelrank.operators import lookups, scoring, search, updates
 from reelrank.plans import serving
 from reelrank.sources.tables import Tables
 from tests.oracle import assert_same, duck
@@ -34,6 +34,11 @@ CASES = {
     "predict_rating": (serving.predict_rating, serving.PREDICT_RATING_SQL),
     "predict_by_name": (serving.predict_by_name, serving.PREDICT_BY_NAME_SQL),
     "user_history": (serving.user_history, serving.USER_HISTORY_SQL),
+    "typed_fields": (updates.typed_fields, updates.TYPED_FIELDS_SQL),
+    "valid_rating": (updates.valid_rating, updates.VALID_RATING_SQL),
+    "submit_ratings": (updates.submit_ratings_outcomes, updates.SUBMIT_RATINGS_SQL),
+    "upsert_ratings": (updates.upsert_ratings, updates.UPSERT_RATINGS_SQL),
+    "register_users": (updates.register_users, updates.REGISTER_USERS_SQL),
 }
 
 
