@@ -16,6 +16,7 @@ from reelrank.session import apply_recommended_conf, work_folder
 from reelrank.sources import landing
 from reelrank.sources import tables as readers
 from reelrank.sources.tables import Tables
+from reelrank.streaming import jobs as streaming
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -296,3 +297,17 @@ def tune_then_train(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_recommend(spark: SparkSession, folder: str) -> DataFrame:
     return engine.train_and_recommend(_tables(spark, folder), work_folder(spark, "engine"))
+
+
+# --------------------------------------------------------------------------- streaming
+
+def stream_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.stream_ratings(_tables(spark, folder), work_folder(spark, "rating-stream"))
+
+
+def stream_signups(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.stream_signups(_tables(spark, folder), work_folder(spark, "signup-stream"))
+
+
+def stream_answers(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.stream_answers(_tables(spark, folder), work_folder(spark, "answer-stream"))

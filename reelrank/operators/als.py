@@ -136,12 +136,26 @@ def solve_side(rows: DataFrame, key: str, other: str, other_vectors: DataFrame,
     (double precision).
     """
     vecs = other_vectors.select(F.col("id").alias(other), F.col("features").alias("_y"))
-    terms = rows.join(vecs, other).select(
+    terms = spread(rows).join(vecs, other).select(
         F.col(key).alias("id"), array_to_vector(_normal_terms(F.col("_y"), F.col("rating").cast("double"))).alias("t"))
     sums = terms.groupBy("id").agg(vector_to_array(Summarizer.sum(F.col("t"))).alias("sums"))
     return sums.mapInPandas(_make_solver(reg_param), SOLVED)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows spread over at least one partition per core, round-robin (no key, so no hot key).
+
+    Per-row work here (outer products, partial sums) is far heavier than
+    reading the row, so a scan that yields fewer partitions than cores (one
+    small file) would leave cores idle.  Inputs that already have enough
+    partitions are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def solve_user_factors(t: Tables, reg_param: float = DEFAULT_REG_PARAM) -> DataFrame:
     """Each rater's least-squares vector against the saved movie factors."""
     rows = usable_ratings(t)

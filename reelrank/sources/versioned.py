@@ -87,6 +87,17 @@ class VersionedTable:
         row = self.spark.createDataFrame([(version, note)], _COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.commits_path)
 
+    def committed_versions(self) -> list[int]:
+        log = self.commits()
+        return [] if log is None else sorted(r.version for r in log.select("version").distinct().collect())
+
+    def read_all(self, part: str, schema: T.StructType) -> DataFrame:
+        """Union of ``part`` over every committed version (an append-only log)."""
+        paths = [self.version_path(v, part) for v in self.committed_versions()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).format(self.fmt).load(paths)
+
     def read(self, version: int | None = None, part: str | None = None) -> DataFrame:
         if version is None:
             version = self.current_version()
