@@ -104,7 +104,8 @@ def _bodies(rows: DataFrame, fields: list[str], order: str | None = "rank") -> D
         collected = F.transform(F.array_sort(F.collect_list(F.when(F.col("status") == "ok", keyed))),
                                 lambda x: x["_v"])
     else:
-        collected = F.collect_list(F.when(F.col("status") == "ok", item))
+        # Order is free here; sorting makes a rerun byte-identical.
+        collected = F.array_sort(F.collect_list(F.when(F.col("status") == "ok", item)))
     return rows.groupBy("request_id").agg(F.first("status").alias("status"), collected.alias("items")) \
         .select("request_id", "status",
                 F.when(F.col("status") == "ok", F.to_json("items")).otherwise(F.lit("[]")).alias("body"))
