@@ -79,10 +79,10 @@ def _input_rows(t: Tables, name: str) -> int:
     return t.read(name).count()
 
 
-def land_dataset(t: Tables, root: str) -> DataFrame:
-    """Land ratings, movies and links unless already landed; one result row per table."""
+def land_dataset(t: Tables, root: str, tables=LANDED) -> DataFrame:
+    """Land ratings, movies and links (or the named subset) unless already landed; one row per table."""
     results = []
-    for name in LANDED:
+    for name in tables:
         table = landed_table(t.spark, root, name)
         if table.exists():
             counts = table.read(part="counts").first()
