@@ -6,9 +6,8 @@ on every usable base and submitted rating.
 
 ``solve_side`` is one half-step of the same algorithm written as a Spark job:
 for every id it sums, over that id's rating rows, the outer product ``y y'``
-and ``r y`` of the other side's vectors (a grouped ``Summarizer.sum``, which
-aggregates partially on the map side, so a movie in a tenth of all ratings is
-reduced before the shuffle), then solves the small ``rank x rank`` systems
+and ``r y`` of the other side's vectors (partial sums per Arrow batch first,
+so a movie in a tenth of all ratings is reduced before the shuffle), then solves the small ``rank x rank`` systems
 ``(Y'Y + lambda n I) x = Y'r`` batch-wise with NumPy.  ``solve_user_factors``
 and ``warm_start_als`` are built from it.
 """
@@ -17,9 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +32,7 @@ DEFAULT_REG_PARAM = 0.1
 DEFAULT_SEED = 5
 
 # Ratings per ALS block; blocks are the unit of parallelism of each ALS iteration.
-RATINGS_PER_BLOCK = 500_000
+RATINGS_PER_BLOCK = 100_000
 
 FACTOR_ROWS = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -58,8 +55,8 @@ def usable_ratings(t: Tables, base_only: bool = False) -> DataFrame:
 
 
 def als_blocks(spark, n_ratings: int) -> int:
-    """Blocks per side: enough to keep every core busy once the data is large."""
-    wanted = max(1, -(-n_ratings // RATINGS_PER_BLOCK))
+    """Blocks per side: one per RATINGS_PER_BLOCK ratings, between 2 and 4 per core."""
+    wanted = -(-n_ratings // RATINGS_PER_BLOCK)
     return int(min(max(wanted, 2), max(2, spark.sparkContext.defaultParallelism * 4)))
 
 
@@ -103,30 +100,74 @@ def train_als(t: Tables, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_I
 # --------------------------------------------------------------------------- least-squares steps
 
 
-def _normal_terms(vec, rating):
-    """Flattened y y', then r y, then 1 (the row count), as one double array."""
-    y = F.transform(vec, lambda v: v.cast("double"))
-    outer = F.flatten(F.transform(y, lambda a: F.transform(y, lambda b: a * b)))
-    return F.concat(outer, F.transform(y, lambda a: a * rating), F.array(F.lit(1.0)))
+PARTIAL_SUMS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("sums", T.ArrayType(T.DoubleType())),
+])
 
 
-def _make_solver(reg_param: float):
+def _group_sum(ids: np.ndarray, terms: np.ndarray):
+    """Sum the rows of ``terms`` per id: (distinct ids, summed rows)."""
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    return ids[starts], np.add.reduceat(terms[order], starts, axis=0)
+
+
+def _batch_sums(pdf: pd.DataFrame):
+    """For each id of one batch of rows: the sums of y y' (flattened), r y and 1."""
+    ids = pdf["id"].to_numpy(np.int64)
+    y = pdf[[c for c in pdf.columns if c.startswith("y")]].to_numpy(np.float64)
+    r = pdf["rating"].to_numpy(np.float64)
+    n, k = y.shape
+    terms = np.empty((n, k * k + k + 1))
+    terms[:, : k * k] = np.einsum("ni,nj->nij", y, y).reshape(n, k * k)
+    terms[:, k * k: k * k + k] = y * r[:, None]
+    terms[:, -1] = 1.0
+    return _group_sum(ids, terms)
+
+
+def _partial_normal_sums(batches):
+    """Per Arrow batch: one partial sum row per id."""
+    for pdf in batches:
+        if len(pdf):
+            out_ids, sums = _batch_sums(pdf)
+            yield pd.DataFrame({"id": out_ids, "sums": list(sums)})
+
+
+def _solve_sums(ids: np.ndarray, sums: np.ndarray, reg_param: float) -> pd.DataFrame:
+    width = sums.shape[1]
+    rank = int(round((-1 + np.sqrt(1 + 4 * (width - 1))) / 2))
+    gram = sums[:, : rank * rank].reshape(-1, rank, rank)
+    rhs = sums[:, rank * rank: rank * rank + rank]
+    n = sums[:, -1]
+    gram = gram + (reg_param * n)[:, None, None] * np.eye(rank)[None, :, :]
+    x = np.linalg.solve(gram, rhs[:, :, None])[:, :, 0]
+    return pd.DataFrame({"id": ids, "features": list(x)})
+
+
+def _make_solver(reg_param: float, from_rows: bool):
+    """Accumulate a whole partition (raw rows or partial sums) per id, then solve each id once."""
     def solve(batches):
+        ids, parts = [], []
         for pdf in batches:
-            if len(pdf) == 0:
+            if not len(pdf):
                 continue
-            sums = np.stack(pdf["sums"].to_numpy())
-            width = sums.shape[1]
-            rank = int((-1 + np.sqrt(1 + 4 * (width - 1))) / 2)
-            gram = sums[:, : rank * rank].reshape(-1, rank, rank)
-            rhs = sums[:, rank * rank: rank * rank + rank]
-            n = sums[:, -1]
-            gram = gram + (reg_param * n)[:, None, None] * np.eye(rank)[None, :, :]
-            x = np.linalg.solve(gram, rhs[:, :, None])[:, :, 0]
-            yield pd.DataFrame({"id": pdf["id"].to_numpy(np.int64), "features": list(x)})
+            if from_rows:
+                batch_ids, sums = _batch_sums(pdf)
+            else:
+                batch_ids, sums = pdf["id"].to_numpy(np.int64), np.stack(pdf["sums"].to_numpy())
+            ids.append(batch_ids)
+            parts.append(sums)
+        if ids:
+            yield _solve_sums(*_group_sum(np.concatenate(ids), np.concatenate(parts)), reg_param)
     return solve
 
 
+# An id with more rows than this is summed in pieces on the map side first.
+HOT_ID_ROWS = 100_000
+
+
 def solve_side(rows: DataFrame, key: str, other: str, other_vectors: DataFrame,
                reg_param: float = DEFAULT_REG_PARAM) -> DataFrame:
     """Least-squares vectors for every ``key`` id against fixed ``other`` vectors.
@@ -134,12 +175,33 @@ def solve_side(rows: DataFrame, key: str, other: str, other_vectors: DataFrame,
     ``rows``: ``key, other, rating``; ``other_vectors``: ``id, features``.
     Rows whose ``other`` id has no vector do not count.  Returns ``id, features``
     (double precision).
+
+    Ordinary ids: their thin rating rows are hash-partitioned by id, and each
+    partition sums and solves its ids in one pass.  Hot ids (more than
+    ``HOT_ID_ROWS`` rows, found by a partially aggregated count) are first
+    reduced to one partial sum per Arrow batch where the rows are, so no task
+    receives a hot id's rows; only their partials are shuffled.
     """
-    vecs = other_vectors.select(F.col("id").alias(other), F.col("features").alias("_y"))
-    terms = spread(rows).join(vecs, other).select(
-        F.col(key).alias("id"), array_to_vector(_normal_terms(F.col("_y"), F.col("rating").cast("double"))).alias("t"))
-    sums = terms.groupBy("id").agg(vector_to_array(Summarizer.sum(F.col("t"))).alias("sums"))
-    return sums.mapInPandas(_make_solver(reg_param), SOLVED)
+    spark = rows.sparkSession
+    rank = other_vectors.select(F.size("features")).first()[0]
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    # One column per vector component: Arrow hands NumPy a plain 2-D block.
+    vecs = other_vectors.select(F.col("id").alias(other),
+                                *[F.col("features")[i].cast("double").alias(f"y{i}") for i in range(rank)])
+    hot = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > HOT_ID_ROWS)
+           .select(F.col(key).alias("id"), F.lit(True).alias("_hot")))
+    terms = (rows.join(vecs, other)
+             .select(F.col(key).alias("id"), *[f"y{i}" for i in range(rank)],
+                     F.col("rating").cast("double").alias("rating"))
+             .join(hot, "id", "left"))
+    plain = (terms.where(F.col("_hot").isNull()).drop("_hot").repartition(parts, "id")
+             .mapInPandas(_make_solver(reg_param, from_rows=True), SOLVED))
+    hot_partials = (spread(terms.where(F.col("_hot")).drop("_hot"))
+                    .mapInPandas(_partial_normal_sums, PARTIAL_SUMS))
+    hot_solved = hot_partials.repartition(parts, "id").mapInPandas(_make_solver(reg_param, from_rows=False),
+                                                                 SOLVED)
+    return plain.unionByName(hot_solved)
 
 
 def spread(rows: DataFrame) -> DataFrame:

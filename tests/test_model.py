@@ -3,7 +3,7 @@
 import tempfile
 
 import numpy as np
-import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import als, tuning
@@ -46,7 +46,10 @@ def test_train_als_acceptance(spark, small_dir):
     assert rmse_model < rmse_mean
 
 
-def test_solve_user_factors_matches_numpy(spark, small_dir):
+@pytest.mark.parametrize("hot_rows", [100_000, 5])
+def test_solve_user_factors_matches_numpy(spark, small_dir, monkeypatch, hot_rows):
+    # A low threshold sends the heavier users through the map-side partial sums.
+    monkeypatch.setattr(als, "HOT_ID_ROWS", hot_rows)
     t = Tables(spark, small_dir)
     movies = _vectors(t.movie_factors)
     rows = _usable(t)
