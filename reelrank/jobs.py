@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import als, lookups, scoring, search, tuning, updates
 from reelrank.plans import engine, serving, writes
-from reelrank.session import apply_recommended_conf, work_folder
+from reelrank.session import apply_recommended_conf, require_checkpoint_dir, work_folder
 from reelrank.sources import landing
 from reelrank.sources import tables as readers
 from reelrank.sources.tables import Tables
@@ -218,12 +218,18 @@ def rmse(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.rmse(_tables(spark, folder))
 
 
+def tuning_results_root(spark: SparkSession) -> str:
+    """Shared folder of stored grid-search results (reused for the same ratings and grid)."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/reelrank/tuning"
+
+
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    return tuning.grid_search(_tables(spark, folder))
+    return tuning.grid_search(_tables(spark, folder), results_root=tuning_results_root(spark))
 
 
 def best_params(spark: SparkSession, folder: str) -> DataFrame:
-    return tuning.best_params(tuning.grid_search(_tables(spark, folder)))
+    results = tuning.grid_search(_tables(spark, folder), results_root=tuning_results_root(spark))
+    return tuning.best_params(results)
 
 
 def validate_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +298,8 @@ def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_then_train(spark: SparkSession, folder: str) -> DataFrame:
-    return engine.tune_then_train(_tables(spark, folder), work_folder(spark, "engine"))
+    return engine.tune_then_train(_tables(spark, folder), work_folder(spark, "engine"),
+                                  results_root=tuning_results_root(spark))
 
 
 def train_and_recommend(spark: SparkSession, folder: str) -> DataFrame:

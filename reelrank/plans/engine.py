@@ -136,18 +136,18 @@ def scheduled_refresh(t: Tables, root: str, runs: int = 1,
         log, "run int, model_version int, user_vectors bigint, movie_vectors bigint, seconds double")
 
 
-def best_params_row(t: Tables, grid=None) -> dict:
+def best_params_row(t: Tables, grid=None, results_root: str | None = None) -> dict:
     """Tune on the usable base ratings and return the chosen rank, iterations and lambda."""
-    results = tuning.grid_search(t, grid)
+    results = tuning.grid_search(t, grid, results_root=results_root)
     best = tuning.best_params(results).first()
     if best is None:
         return dict(DEFAULT_PARAMS)
     return {"rank": best["rank"], "max_iter": best["max_iter"], "reg_param": best["reg_param"]}
 
 
-def tune_then_train(t: Tables, root: str, grid=None) -> DataFrame:
+def tune_then_train(t: Tables, root: str, grid=None, results_root: str | None = None) -> DataFrame:
     """Tune on base ratings, train on all ratings with the chosen parameters, store them with the model."""
-    params = best_params_row(t, grid)
+    params = best_params_row(t, grid, results_root)
     store = train_and_save(t, root, params)
     return store.load().rows().select(
         "kind", "id", "features", F.lit(params["rank"]).cast("int").alias("rank"),

@@ -150,3 +150,14 @@ def test_load_or_train_prefers_saved_model(spark, small_dir):
     loaded = engine.load_or_train(t, root).toPandas()
     assert set(loaded["action"]) == {"loaded"}
     assert len(loaded) == t.user_factors.count() + t.movie_factors.count()
+
+
+def test_grid_results_are_reused_for_same_ratings(spark, small_dir):
+    t = Tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="grid-cache-")
+    grid = [(4, 10, 0.05)]
+    first = tuning.grid_search(t, grid, results_root=root).collect()
+    second = tuning.grid_search(t, grid, results_root=root).collect()
+    assert first == second
+    other = tuning.grid_search(t, [(4, 11, 0.05)], results_root=root).collect()
+    assert other[0]["max_iter"] == 11
