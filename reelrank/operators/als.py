@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from reelrank.functions.ratings import in_rating_range
 from reelrank.operators import lookups
-from reelrank.session import checkpoint_dir, cut_lineage
+from reelrank.session import cut_lineage, require_checkpoint_dir
 from reelrank.sources.tables import Tables
 
 DEFAULT_RANK = 8
@@ -32,7 +32,7 @@ DEFAULT_REG_PARAM = 0.1
 DEFAULT_SEED = 5
 
 # Ratings per ALS block; blocks are the unit of parallelism of each ALS iteration.
-RATINGS_PER_BLOCK = 100_000
+RATINGS_PER_BLOCK = 250_000
 
 FACTOR_ROWS = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -62,11 +62,17 @@ def als_blocks(spark, n_ratings: int) -> int:
 
 def make_als(spark, n_ratings: int, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
              reg_param: float = DEFAULT_REG_PARAM, seed: int = DEFAULT_SEED) -> ALS:
+    """Explicit ALS with pinned block counts (so a fit is reproducible) and periodic checkpoints.
+
+    Without checkpoints the lineage of a 30-iteration fit overflows the JVM
+    stack, so a checkpoint directory is required.
+    """
+    require_checkpoint_dir(spark)
     blocks = als_blocks(spark, n_ratings)
     return ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=False,
                nonnegative=False, userCol="user_id", itemCol="movie_id", ratingCol="rating",
                numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="drop",
-               checkpointInterval=10 if checkpoint_dir(spark) else -1)
+               checkpointInterval=10)
 
 
 def als_input(rows: DataFrame) -> DataFrame:

@@ -184,11 +184,17 @@ SELECT DISTINCT tmdb_id, movie_id, priority FROM (
 """
 
 
+# (priority, movie_id) packed in one BIGINT so the minimum is a plain hash aggregate;
+# movie ids are below 2^31 and not negative.
+_PRIORITY_SHIFT = 1 << 32
+
+
 def link_resolution(t: Tables) -> DataFrame:
     """One row per linked tmdb id: base links win, then the lowest movie id."""
-    best = all_links(t).groupBy("tmdb_id").agg(F.min(F.struct("priority", "movie_id")).alias("b"))
-    return best.select("tmdb_id", F.col("b.movie_id").alias("movie_id"),
-                       F.when(F.col("b.priority") == 0, "base").otherwise("extra").alias("link_source"))
+    packed = F.col("priority").cast("bigint") * F.lit(_PRIORITY_SHIFT) + F.col("movie_id")
+    best = all_links(t).groupBy("tmdb_id").agg(F.min(packed).alias("b"))
+    return best.select("tmdb_id", F.pmod(F.col("b"), F.lit(_PRIORITY_SHIFT)).alias("movie_id"),
+                       F.when(F.col("b") < _PRIORITY_SHIFT, "base").otherwise("extra").alias("link_source"))
 
 
 def resolve_tmdb(requests: DataFrame, t: Tables, tmdb_col: str = "tmdb_id") -> DataFrame:
