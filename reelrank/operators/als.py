@@ -174,8 +174,15 @@ def _make_solver(reg_param: float, from_rows: bool):
 HOT_ID_ROWS = 100_000
 
 
+def hot_ids(rows: DataFrame, key: str) -> DataFrame:
+    """Ids of ``key`` with more than ``HOT_ID_ROWS`` rows (a partially aggregated count)."""
+    return (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > HOT_ID_ROWS)
+            .select(F.col(key).alias("id"), F.lit(True).alias("_hot")))
+
+
 def solve_side(rows: DataFrame, key: str, other: str, other_vectors: DataFrame,
-               reg_param: float = DEFAULT_REG_PARAM) -> DataFrame:
+               reg_param: float = DEFAULT_REG_PARAM, rank: int | None = None,
+               hot: DataFrame | None = None) -> DataFrame:
     """Least-squares vectors for every ``key`` id against fixed ``other`` vectors.
 
     ``rows``: ``key, other, rating``; ``other_vectors``: ``id, features``.
@@ -189,14 +196,15 @@ def solve_side(rows: DataFrame, key: str, other: str, other_vectors: DataFrame,
     receives a hot id's rows; only their partials are shuffled.
     """
     spark = rows.sparkSession
-    rank = other_vectors.select(F.size("features")).first()[0]
+    if rank is None:
+        rank = other_vectors.select(F.size("features")).first()[0]
+    if hot is None:
+        hot = hot_ids(rows, key)
     parts = max(spark.sparkContext.defaultParallelism,
                 int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     # One column per vector component: Arrow hands NumPy a plain 2-D block.
     vecs = other_vectors.select(F.col("id").alias(other),
                                 *[F.col("features")[i].cast("double").alias(f"y{i}") for i in range(rank)])
-    hot = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > HOT_ID_ROWS)
-           .select(F.col(key).alias("id"), F.lit(True).alias("_hot")))
     terms = (rows.join(vecs, other)
              .select(F.col(key).alias("id"), *[f"y{i}" for i in range(rank)],
                      F.col("rating").cast("double").alias("rating"))
@@ -237,16 +245,22 @@ def warm_start_als(t: Tables, sweeps: int = 10, reg_param: float = DEFAULT_REG_P
     Each sweep solves every user against the current movie vectors, then every
     movie against the new user vectors.  Each half-step is written to the
     checkpoint folder, so the plan stays short and a lost executor only
-    recomputes the current step.
+    recomputes the current step.  Hot ids are found once for the whole fit.
     """
     rows = usable_ratings(t).persist()
     movies = t.movie_factors.join(rows.select(F.col("movie_id").alias("id")).distinct(), "id", "left_semi") \
         .select("id", F.col("features").cast("array<double>").alias("features"))
+    rank = movies.select(F.size("features")).first()
     users = None
     try:
+        if rank is None:
+            return t.spark.createDataFrame([], "kind string, id bigint, features array<double>")
+        rank = rank[0]
+        hot_users = cut_lineage(hot_ids(rows, "user_id"))
+        hot_movies = cut_lineage(hot_ids(rows, "movie_id"))
         for _ in range(sweeps):
-            users = cut_lineage(solve_side(rows, "user_id", "movie_id", movies, reg_param))
-            movies = cut_lineage(solve_side(rows, "movie_id", "user_id", users, reg_param))
+            users = cut_lineage(solve_side(rows, "user_id", "movie_id", movies, reg_param, rank, hot_users))
+            movies = cut_lineage(solve_side(rows, "movie_id", "user_id", users, reg_param, rank, hot_movies))
     finally:
         rows.unpersist()
     return (users.select(F.lit("user").alias("kind"), "id", "features")
