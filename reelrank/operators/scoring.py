@@ -57,9 +57,12 @@ def _collect_candidates(movies: DataFrame):
     """(sorted movie ids, float64 matrix) of a size-checked candidate table."""
     table = movies.select("movie_id", "features").toArrow()
     ids = table.column("movie_id").to_numpy(zero_copy_only=False).astype(np.int64)
-    feats = table.column("features").to_pylist()
-    rank = len(feats[0]) if feats else 0
-    mat = np.asarray(feats, dtype=np.float64).reshape(len(ids), rank)
+    lists = table.column("features").combine_chunks()
+    values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    rank = len(values) // len(ids) if len(ids) else 0
+    if rank * len(ids) != len(values):
+        raise ValueError("factor vectors of the candidate movies differ in length")
+    mat = values.reshape(len(ids), rank)
     order = np.argsort(ids, kind="stable")
     return ids[order], mat[order]
 
