@@ -41,9 +41,13 @@ def submit_ratings(t: Tables, root: str, requests: DataFrame | None = None) -> D
     """
     table = submitted_ratings_table(t.spark, root)
     stored = current_submitted(t, table)
-    outcomes = updates.submission_outcomes(t, requests, stored)
-    merged = updates.upsert_ratings(t, outcomes, stored)
-    version = table.write_parts({"ratings": merged, "outcomes": outcomes}, note="submit_ratings")
+    # Both parts of the version derive from the outcomes: compute them once for this write.
+    outcomes = updates.submission_outcomes(t, requests, stored).persist()
+    try:
+        merged = updates.upsert_ratings(t, outcomes, stored)
+        version = table.write_parts({"outcomes": outcomes, "ratings": merged}, note="submit_ratings")
+    finally:
+        outcomes.unpersist()
     return table.read(version, "outcomes").select("seq", "status", "user_id", "movie_id", "rating_value")
 
 
@@ -55,9 +59,12 @@ def register_users(t: Tables, root: str, requests: DataFrame | None = None) -> D
     table = registry_table(t.spark, root)
     registry = table.read(part="registry") if table.exists() else t.registry
     first_id = _first_free_id(t, registry)
-    outcomes = updates.signup_outcomes(t, requests, registry, first_id)
-    version = table.write_parts(
-        {"registry": updates.registry_with(registry, outcomes), "outcomes": outcomes}, note="register_users")
+    outcomes = updates.signup_outcomes(t, requests, registry, first_id).persist()
+    try:
+        version = table.write_parts(
+            {"outcomes": outcomes, "registry": updates.registry_with(registry, outcomes)}, note="register_users")
+    finally:
+        outcomes.unpersist()
     return table.read(version, "outcomes").select("seq", "user_name", "status", "user_id")
 
 
