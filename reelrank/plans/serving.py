@@ -108,7 +108,8 @@ def _bodies(rows: DataFrame, fields: list[str], order: str | None = "rank") -> D
         collected = F.array_sort(F.collect_list(F.when(F.col("status") == "ok", item)))
     return rows.groupBy("request_id").agg(F.first("status").alias("status"), collected.alias("items")) \
         .select("request_id", "status",
-                F.when(F.col("status") == "ok", F.to_json("items")).otherwise(F.lit("[]")).alias("body"))
+                F.when(F.col("status") == "ok", F.to_json("items", {"ignoreNullFields": "false"}))
+                .otherwise(F.lit("[]")).alias("body"))
 
 
 # --------------------------------------------------------------------------- predictions

@@ -86,3 +86,16 @@ def test_answer_bodies_match_route_results(spark, small_dir):
             assert r.body == "[]"
         if r.route == "search":
             assert r.status in ("ok", "no_results")
+
+
+def test_search_bodies_keep_null_dates(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    hits = {(r.request_id, r.rank): r for r in serving.search.search_titles(t).collect()}
+    answers = {r.request_id: r for r in serving.answer_requests(t).where("route = 'search'").collect()}
+    for rid, ans in answers.items():
+        body = json.loads(ans.body)
+        for item in body:
+            assert set(item) == {"rank", "tmdb_id", "original_title", "release_date"}
+            hit = hits[(rid, item["rank"])]
+            want = None if hit.release_date is None else hit.release_date.isoformat()
+            assert item["release_date"] == want
