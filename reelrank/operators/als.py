@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.ratings import in_rating_range
-from reelrank.operators import lookups
 from reelrank.session import cut_lineage, require_checkpoint_dir
 from reelrank.sources.tables import Tables
 
@@ -34,12 +33,6 @@ DEFAULT_SEED = 5
 # Ratings per ALS block; blocks are the unit of parallelism of each ALS iteration.
 RATINGS_PER_BLOCK = 250_000
 
-FACTOR_ROWS = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("features", T.ArrayType(T.FloatType())),
-])
-
 SOLVED = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("features", T.ArrayType(T.DoubleType())),
@@ -272,7 +265,3 @@ def factor_tables(factors: DataFrame):
     users = factors.where(F.col("kind") == "user").select("id", "features")
     movies = factors.where(F.col("kind") == "movie").select("id", "features")
     return users, movies
-
-
-def rater_ids(t: Tables) -> DataFrame:
-    return lookups.rater_ids(t)

@@ -84,15 +84,6 @@ INPUT_TABLES = {
     "movie_factors": FACTORS,
 }
 
-# Submitted ratings as kept by the upsert and streaming jobs (seq -1 = stored before the batch).
-STORED_RATINGS = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("rating", T.DoubleType()),
-    T.StructField("rated_at", T.TimestampNTZType()),
-    T.StructField("seq", T.LongType()),
-])
-
 RECOMMENDATIONS = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("rank", T.IntegerType()),
