@@ -1,13 +1,14 @@
 """Session-level settings the jobs rely on.
 
 Jobs that write (versioned tables, models, streaming progress) keep their files
-under the shared folder the cluster names in ``spark.checkpoint.dir``.  The
-library never invents a machine-local folder: if the session has no checkpoint
-directory, writing jobs fail with a clear message instead.
+under the shared folder the cluster names in ``spark.checkpoint.dir``.  On a
+cluster the library never invents a machine-local folder: if the session has no
+checkpoint directory, writing jobs fail with a clear message instead.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,15 +39,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, set on the SparkContext.
+
+    On a cluster it must be configured.  A local-mode session runs every task on
+    this one machine, so there a fresh temporary folder is shared by all tasks
+    and is used when none is configured.
+    """
     path = checkpoint_dir(spark)
     if not path:
-        raise RuntimeError(
-            "This job writes durable state: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder shared by the cluster."
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "This job writes durable state: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder shared by the cluster."
+            )
+        path = tempfile.mkdtemp(prefix="reelrank-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir() or path
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -57,7 +66,5 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return the truncated plan."""
-    if checkpoint_dir(df.sparkSession) is None:
-        raise RuntimeError("cut_lineage needs spark.checkpoint.dir to be set")
     require_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
