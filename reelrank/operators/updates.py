@@ -152,6 +152,26 @@ def upsert_ratings(t: Tables, outcomes: DataFrame | None = None, stored: DataFra
     return kept.select(*PAIR, "rating", "rated_at", "seq").unionByName(written)
 
 
+def merge_latest(table: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Merge a batch's accepted submissions into an already merged table (with ``seq``).
+
+    Per pair, the batch's highest ``seq`` wins unless the table already holds a
+    higher one (a lower ``seq`` that arrived late loses).  Stored rows (``seq``
+    -1) of a pair with a winning submission are replaced.  Applying batches in
+    any order gives the same table as ``upsert_ratings`` over all of them.
+    """
+    accepted = outcomes.where(F.col("status").isin(*ACCEPTED))
+    latest = accepted.groupBy(*PAIR).agg(
+        F.max_by(F.struct("rating_value", "requested_at", "seq"), "seq").alias("w"))
+    held = table.groupBy(*PAIR).agg(F.max("seq").alias("held_seq"))
+    winners = (latest.join(held, PAIR, "left")
+               .where(F.col("held_seq").isNull() | (F.col("w.seq") > F.col("held_seq")))
+               .select(*PAIR, F.col("w.rating_value").alias("rating"),
+                       F.col("w.requested_at").alias("rated_at"), F.col("w.seq").alias("seq")))
+    kept = table.join(winners.select(*PAIR), PAIR, "left_anti")
+    return kept.select(*PAIR, "rating", "rated_at", "seq").unionByName(winners)
+
+
 def stored_ratings(new_ratings: DataFrame) -> DataFrame:
     """Submitted ratings as kept by the write jobs: epoch as timestamp, ``seq`` -1."""
     return new_ratings.select(*PAIR, "rating", epoch_seconds_to_timestamp(F.col("rated_epoch")).alias("rated_at"),
