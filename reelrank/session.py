@@ -23,10 +23,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings the plans need.  A union of two inputs hash-partitioned on the same
+# keys may otherwise claim that partitioning; when an aggregate or join on those
+# keys then skips its shuffle, Spark can fail zipping partitions of unequal count
+# (seen when merging submissions into a freshly merged table).
+REQUIRED_CONF = {
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
+    for key, value in REQUIRED_CONF.items():
+        spark.conf.set(key, value)
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
