@@ -1,0 +1 @@
+"""Typed readers, versioned tables, the model store, landing and seeding."""

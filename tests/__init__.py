@@ -1,0 +1 @@
+"""Shared test helpers and tests of the reelrank package."""
