@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from reelrank import schemas
 from reelrank.functions.vectors import dot
 from reelrank.operators import lookups
+from reelrank.session import cut_lineage
 from reelrank.sources.tables import Tables
 
 PAIR = ["user_id", "movie_id"]
@@ -337,7 +338,8 @@ def recommend(t: Tables, k: int = 10) -> DataFrame:
     Users without factors or without any candidate get one ``no_prediction`` row.
     """
     users = t.new_ratings.select("user_id").distinct()
-    recs = recommend_users(t, users.withColumn("k", F.lit(k)))
+    # Bounded by users x k and used twice (answers, and users left without any).
+    recs = cut_lineage(recommend_users(t, users.withColumn("k", F.lit(k))))
     ok = recs.select("user_id", F.lit("ok").alias("status"), "rank", "movie_id", "title", "prediction")
     missing = users.join(recs.select("user_id").distinct(), "user_id", "left_anti").select(
         "user_id", F.lit("no_prediction").alias("status"), F.lit(None).cast("int").alias("rank"),

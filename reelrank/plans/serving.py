@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
 from reelrank.operators import lookups, scoring, search
+from reelrank.session import cut_lineage
 from reelrank.sources.tables import Tables
 
 PAIR = ["user_id", "movie_id"]
@@ -43,14 +44,16 @@ def recommend_by_name(t: Tables, user_factors: DataFrame | None = None,
               .when(F.col("is_rater").isNull(), "no_ratings")
               .when(F.col("count_n").isNull() | (F.col("count_n") < 0), "invalid_count")
               .when(F.col("count_n") == 0, "no_prediction"))
-    reqs = reqs.withColumn("pre_status", status)
+    # Requests and answers are bounded by the request log and each feeds two branches:
+    # materialise them once so the ratings scans and the scoring pass run once.
+    reqs = cut_lineage(reqs.withColumn("pre_status", status))
     wanted = (reqs.where(F.col("pre_status").isNull()).groupBy("user_id")
               .agg(F.max("count_n").alias("k")))
     recs = scoring.recommend_users(t, wanted, user_factors, movie_factors)
     pending = reqs.where(F.col("pre_status").isNull())
-    answered = (pending.join(recs, "user_id").where(F.col("rank") <= F.col("count_n"))
-                .select("request_id", "user_id", F.lit("ok").alias("status"), "rank", "movie_id",
-                        "title", "prediction"))
+    answered = cut_lineage(pending.join(recs, "user_id").where(F.col("rank") <= F.col("count_n"))
+                           .select("request_id", "user_id", F.lit("ok").alias("status"), "rank", "movie_id",
+                                   "title", "prediction"))
     no_rows = pending.join(answered.select("request_id").distinct(), "request_id", "left_anti") \
         .withColumn("pre_status", F.lit("no_prediction"))
     failed = reqs.where(F.col("pre_status").isNotNull()).unionByName(no_rows).select(
@@ -131,14 +134,16 @@ def pair_answers(t: Tables, pairs: DataFrame, user_factors: DataFrame | None = N
         .select(F.col("id").alias("movie_id"), F.col("features").alias("v"))
     pairs = pairs.select(*PAIR).distinct()
     titles = lookups.movie_titles(t)
-    checked = (pairs.join(_raters_among(t, pairs), "user_id", "left")
-               .join(titles, "movie_id", "left")
-               .withColumn("pre", F.when(F.col("is_rater").isNull(), "no_ratings")
-                           .when(F.col("title").isNull(), "unknown_movie")))
+    # The checked pairs and their stored rows are small (bounded by the request log)
+    # and feed several branches: materialise them once instead of rescanning ratings.
+    checked = cut_lineage(pairs.join(_raters_among(t, pairs), "user_id", "left")
+                          .join(titles, "movie_id", "left")
+                          .withColumn("pre", F.when(F.col("is_rater").isNull(), "no_ratings")
+                                      .when(F.col("title").isNull(), "unknown_movie")))
     passing = checked.where(F.col("pre").isNull()).select(*PAIR, "title")
     stored_all = (t.ratings.select(*PAIR, "rating", F.lit("base").alias("source"))
                   .unionByName(t.new_ratings.select(*PAIR, "rating", F.lit("new").alias("source"))))
-    stored = stored_all.join(passing.select(*PAIR), PAIR, "left_semi").join(passing, PAIR)
+    stored = cut_lineage(stored_all.join(passing.select(*PAIR), PAIR, "left_semi").join(passing, PAIR))
     stored_rows = stored.select(*PAIR, F.lit("ok").alias("status"), "source", "title",
                                 F.col("rating").alias("value"))
     unstored = passing.join(stored.select(*PAIR).distinct(), PAIR, "left_anti")
@@ -206,7 +211,7 @@ PREDICT_RATING_SQL = (
 def predict_by_name(t: Tables, user_factors: DataFrame | None = None,
                     movie_factors: DataFrame | None = None) -> DataFrame:
     """Answer every ``predict`` request by user name and external movie id."""
-    reqs = _predict_requests(t)
+    reqs = cut_lineage(_predict_requests(t))
     resolved = reqs.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     answers = pair_answers(t, resolved, user_factors, movie_factors)
     ok = resolved.select("request_id", *PAIR).join(answers, PAIR)
