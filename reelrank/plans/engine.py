@@ -118,7 +118,7 @@ def refresh_model(t: Tables, root: str) -> DataFrame:
 
 
 def scheduled_refresh(t: Tables, root: str, runs: int = 1,
-                      delay_seconds: float = REFRESH_DELAY_SECONDS) -> DataFrame:
+                      delay_seconds: float = REFRESH_DELAY_SECONDS, sleep=time.sleep) -> DataFrame:
     """Run ``refresh_model`` ``runs`` times, waiting ``delay_seconds`` after each run finishes.
 
     Returns one row per run with the model version it published and its size.
@@ -126,7 +126,7 @@ def scheduled_refresh(t: Tables, root: str, runs: int = 1,
     log = []
     for run in range(runs):
         if run:
-            time.sleep(delay_seconds)
+            sleep(delay_seconds)
         started = time.time()
         refresh_model(t, root)
         model = ModelStore(t.spark, root).load()

@@ -73,3 +73,25 @@ def test_status_messages_name_the_movie(spark, small_dir):
             wording.setdefault(r.status, set()).add(r.message)
     assert all(len(v) == 1 for v in wording.values())
     assert len({next(iter(v)) for v in wording.values()}) == len(wording)
+
+
+def test_scheduled_refresh_publishes_one_version_per_run(spark, small_dir):
+    t = Tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="schedule-")
+    engine.seed_model(t, root)
+    waits = []
+    runs = engine.scheduled_refresh(t, root, runs=2, delay_seconds=600, sleep=waits.append).collect()
+    assert [r.model_version for r in runs] == [2, 3]
+    assert waits == [600]
+    assert all(r.user_vectors > 0 and r.movie_vectors > 0 for r in runs)
+
+
+def test_load_or_train_forced_trains_a_new_version(spark, small_dir):
+    t = Tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="forced-")
+    engine.seed_model(t, root)
+    rows = engine.load_or_train(t, root, force_train=True).toPandas()
+    assert set(rows["action"]) == {"trained"}
+    assert ModelStore(spark, root).load().version == 2
+    usable = als.usable_ratings(t)
+    assert set(rows[rows["kind"] == "user"]["id"]) == {r.user_id for r in usable.select("user_id").distinct().collect()}
