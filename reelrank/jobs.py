@@ -157,7 +157,8 @@ def user_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.answer_requests(_tables(spark, folder))
+    """Answer every logged read request and publish the answers as one table."""
+    return serving.publish_answers(_tables(spark, folder), work_folder(spark, "answers"))
 
 
 def search_titles(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from reelrank.functions.vectors import dot
 from reelrank.operators import lookups, scoring, search
 from reelrank.session import cut_lineage
 from reelrank.sources.tables import Tables
+from reelrank.sources.versioned import VersionedTable
 
 PAIR = ["user_id", "movie_id"]
 
@@ -280,6 +281,18 @@ def answer_requests(t: Tables, user_factors: DataFrame | None = None,
     return answer_request_table(t, t.api_requests, user_factors, movie_factors)
 
 
+def publish_answers(t: Tables, root: str, user_factors: DataFrame | None = None,
+                    movie_factors: DataFrame | None = None) -> DataFrame:
+    """Answer the whole request log and publish the answers as one table version.
+
+    Returns the committed version read back, so a caller never recomputes the
+    answers, and readers of ``root`` see either all of them or none.
+    """
+    table = VersionedTable(t.spark, f"{root.rstrip('/')}/answers")
+    version = table.write(answer_requests(t, user_factors, movie_factors), note="answer_requests")
+    return table.read(version)
+
+
 def answer_request_table(t: Tables, requests: DataFrame, user_factors: DataFrame | None = None,
                          movie_factors: DataFrame | None = None) -> DataFrame:
     """Answers for an arbitrary table of read requests (used by the batch and streaming jobs)."""

@@ -99,3 +99,13 @@ def test_search_bodies_keep_null_dates(spark, odd_dir):
             hit = hits[(rid, item["rank"])]
             want = None if hit.release_date is None else hit.release_date.isoformat()
             assert item["release_date"] == want
+
+
+def test_published_answers_equal_the_plan_and_rerun_identically(spark, small_dir):
+    import tempfile
+    t = Tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="answers-")
+    first = serving.publish_answers(t, root).collect()
+    second = serving.publish_answers(t, root).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    assert sorted(map(tuple, first)) == sorted(map(tuple, serving.answer_requests(t).collect()))
