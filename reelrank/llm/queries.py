@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import line_quality, mixture
+from reelrank.llm import line_quality, mixture, near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +24,9 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     drawn = mixture.draw(_table(spark, folder, "documents"))
     return drawn.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near-duplicates of every document, on three-word shingles at 85 percent."""
+    found = near_duplicates.linked_components(_table(spark, folder, "documents"), shingle=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
