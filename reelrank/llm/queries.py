@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import line_quality, mixture, near_duplicates
+from reelrank.llm import line_quality, mixture, near_duplicates, token_files
+from reelrank.session import work_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +33,11 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-duplicates of every document, on three-word shingles at 85 percent."""
     found = near_duplicates.linked_components(_table(spark, folder, "documents"), shingle=3, percent=85)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token files of all documents, then read back where each document lies."""
+    files = work_folder(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write(_table(spark, folder, "documents"), files, tokenizer, end_id=2)
+    return token_files.index(spark, files)
