@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import licenses, line_quality, mixture, near_duplicates, token_files, toxicity
+from reelrank.llm import decontaminate, licenses, line_quality, mixture, near_duplicates, token_files, toxicity
 from reelrank.session import work_folder
 
 
@@ -60,3 +60,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").alias("first_word"),
         F.array_max("places").alias("last_word"), F.array_join("phrase_labels", ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return decontaminate.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
