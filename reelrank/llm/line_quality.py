@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.columns import once
 from reelrank.llm.words import BLANKS, UPPER, words
 
 MIN_WORDS = 10
@@ -40,11 +41,6 @@ MIN_LEFT = 0.2
 """A document that keeps a smaller share of its characters without repeated lines is depleted."""
 
 
-def _once(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` evaluated once, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(word_array: Column) -> Column:
     """Words that lie in a window of five words found twice or more in the array."""
     last = F.size(word_array) - WINDOW
@@ -66,12 +62,12 @@ def _repeated_words(word_array: Column) -> Column:
             return F.aggregate(F.transform(p, lambda x, j: F.least(
                 F.lit(WINDOW), F.coalesce(F.get(p, j + 1) - x, F.lit(WINDOW)))), F.lit(0), lambda a, x: a + x)
 
-        return _once(_once(ordered, starts), span)
+        return once(once(ordered, starts), span)
 
     def count(hashes: Column) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered(hashes)).otherwise(0)
 
-    return F.when(last >= 1, _once(windows(word_array), count)).otherwise(0).cast("long")
+    return F.when(last >= 1, once(windows(word_array), count)).otherwise(0).cast("long")
 
 
 def _repeated_line_count(text: Column) -> Column:
@@ -79,7 +75,7 @@ def _repeated_line_count(text: Column) -> Column:
         return F.size(lines) - F.size(F.array_distinct(lines))
 
     with_word = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
-    return _once(with_word, count).cast("long")
+    return once(with_word, count).cast("long")
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -116,7 +112,7 @@ def _lines(docs: DataFrame, doc: str, text: str, host: str) -> DataFrame:
 
     rows = docs.where(F.col(text).isNotNull()).select(
         F.col(doc).alias("_doc"), F.xxhash64(text).alias("_text"), F.col(host).alias("_host"),
-        _once(ordered, distinct).alias("_all"))
+        once(ordered, distinct).alias("_all"))
     least, second = F.get("_all", F.lit(0))["line"], F.get("_all", F.lit(1))["line"]
     return (rows.select("_doc", "_text", "_host", least.alias("_least"), second.alias("_second"),
                         F.explode("_all").alias("_x"))
@@ -172,7 +168,7 @@ def strip_repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text
     found = _stripped(docs, doc, text, host, limit)
     marked = _with_repeated(docs, found, doc, F.xxhash64(text))
     bare = _bare_lines(F.col(text))
-    rest = _once(bare, lambda b: F.filter(F.split(F.col(text), "\n"),
+    rest = once(bare, lambda b: F.filter(F.split(F.col(text), "\n"),
                                           lambda x, i: ~F.array_contains("_repeated", F.xxhash64(F.get(b, i)))))
     stripped = F.when(F.col("_repeated").isNull(), F.col(text)).otherwise(F.array_join(rest, "\n"))
     return marked.withColumn(text, stripped).select(*docs.columns)

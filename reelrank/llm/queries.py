@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontaminate, licenses, line_quality, mixture, near_duplicates, token_files, toxicity
+from reelrank.llm import decontaminate, licenses, line_quality, mixture, near_duplicates, pii, token_files, toxicity
 from reelrank.session import work_folder
 
 
@@ -65,3 +65,11 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return decontaminate.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    found = pii.find(_table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.PATTERNS), F.sha2(pii.joined(F.col("fixed")), 256).alias("base_sha256"),
+                        pii.joined(F.col("spans")).alias("spans"))
