@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontaminate, licenses, line_quality, mixture, near_duplicates, pii, token_files, toxicity
+from reelrank.llm import decontaminate, licenses, line_quality, main_text, mixture, near_duplicates, pii, secret_scan, token_files, toxicity
 from reelrank.session import work_folder
 
 
@@ -73,3 +73,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, pii.PATTERNS), F.sha2(pii.joined(F.col("fixed")), 256).alias("base_sha256"),
                         pii.joined(F.col("spans")).alias("spans"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    documents = _table(spark, folder, "documents")
+    found = secret_scan.scan(documents, secret_scan.train(documents))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    by_start = F.array_sort(F.transform(F.concat("known", "learned"), lambda s, i: F.struct(
+        s["start"].alias("start"), i.alias("i"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return found.select("doc_id", *(count(k) for k, *_ in secret_scan.FORMATS),
+                        F.sha2(pii.joined(F.col("known")), 256).alias("base_sha256"), pii.joined(by_start).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
