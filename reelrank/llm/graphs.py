@@ -12,20 +12,23 @@ def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of ``edges`` (``a``, ``b``, both long).
 
     ``root`` is one node of the component.  In each pass every node points to its
-    smallest neighbour, if that is smaller; chains of pointers are shortened, the
-    ends of edges are replaced by what they point to, and edges within one node go.
-    The edges left shrink at least by half per pass.
+    smallest neighbour, if that is smaller.  Pointers are followed to their ends, which
+    replace the nodes in all edges, and edges within one node go.  Each pass leaves half
+    of the nodes at most.
     """
     edges = cut_lineage(edges.select("a", "b").where("a <> b").distinct())
     labels = None
     while labels is None or not edges.isEmpty():
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         to = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("to"))
-        for _ in range(2):
+        # Following the pointers' pointers doubles their reach until all lead to an end.
+        moving = True
+        while moving:
             to = cut_lineage(to)
             nxt = to.select(F.col("node").alias("to"), F.col("to").alias("next"))
-            to = to.join(nxt, "to").select("node", F.col("next").alias("to"))
-        to = cut_lineage(to)
+            to = cut_lineage(to.join(nxt, "to").select("node", F.col("next").alias("to"), (F.col("next") < F.col("to")).alias("moved")))
+            moving = not to.where("moved").isEmpty()
+            to = to.drop("moved")
         if labels is None:
             labels = to.withColumnRenamed("to", "root")
         else:

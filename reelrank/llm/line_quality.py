@@ -7,7 +7,7 @@ them.  ``strip_repeated_lines`` takes those lines out of the texts.
 
 Copies of one document share every line, which says nothing about boilerplate.
 So each occurrence of a line is filed under the *identity* of the document it
-stands in: the smallest hash among the document's other lines.  Copies and near
+stands in: the longest of the document's other lines.  Copies and near
 copies mostly have one identity.  A line counts as repeated only if no single
 identity holds a fifth of its documents or more; copied articles are left to the
 near-duplicate step.
@@ -113,11 +113,12 @@ def _lines(docs: DataFrame, doc: str, text: str, host: str) -> DataFrame:
     rows = docs.where(F.col(text).isNotNull()).select(
         F.col(doc).alias("_doc"), F.xxhash64(text).alias("_text"), F.col(host).alias("_host"),
         once(ordered, distinct).alias("_all"))
-    least, second = F.get("_all", F.lit(0))["line"], F.get("_all", F.lit(1))["line"]
-    return (rows.select("_doc", "_text", "_host", least.alias("_least"), second.alias("_second"),
-                        F.explode("_all").alias("_x"))
+    longest = F.reverse(F.array_sort(F.transform("_all", lambda x: F.struct(x["chars"], x["line"].alias("line")))))
+    return (rows.withColumn("_long", F.slice(longest, 1, 2))
+            .select("_doc", "_text", "_host", F.get("_long", F.lit(0))["line"].alias("_first"),
+                    F.get("_long", F.lit(1))["line"].alias("_second"), F.explode("_all").alias("_x"))
             .select("_doc", "_text", "_host", F.col("_x.line").alias("_line"), F.col("_x.chars").alias("_length"),
-                    F.when(F.col("_x.line") == F.col("_least"), F.col("_second")).otherwise(F.col("_least"))
+                    F.when(F.col("_x.line") == F.col("_first"), F.col("_second")).otherwise(F.col("_first"))
                     .alias("_identity"))
             .where(F.col("_length") <= LONGEST_LINE))
 

@@ -13,7 +13,7 @@ without rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.words import uniform, word_count
@@ -59,21 +59,25 @@ def source_targets(sized: DataFrame, source: str = "source", size: str = "size",
 
 
 def draw(docs: DataFrame, doc: str = "doc_id", text: str = "text", source: str = "source", seed: int = SEED,
-         **targets) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target``, and ``copies``: how often the mix takes each row."""
-    sized = docs.withColumn("size", word_count(F.col(text)))
-    sources = cut_lineage(source_targets(sized, source, "size", **targets)).withColumnRenamed(source, "_source")
+         carry: Column | None = None, **targets) -> DataFrame:
+    """``doc``, ``size``, ``source_size``, ``target``, and ``copies``: how often the mix takes each row of ``docs``.
+
+    ``carry`` is kept as the column ``carried``.
+    """
+    carried = [] if carry is None else [carry.alias("carried")]
+    sized = docs.select(F.col(doc).alias("_doc"), F.col(source).alias("_from"), word_count(F.col(text)).alias("size"),
+                        *carried)
+    sources = cut_lineage(source_targets(sized, "_from", "size", **targets)).withColumnRenamed("_from", "_source")
     if sources.count() <= BROADCAST_SOURCES:
         sources = F.broadcast(sources)
-    joined = sized.join(sources, F.col(source).eqNullSafe(F.col("_source"))).drop("_source")
+    joined = sized.join(sources, F.col("_from").eqNullSafe(F.col("_source")))
     whole = F.floor("rate")
-    extra = (uniform(F.col(doc), seed=seed) < F.col("rate") - whole).cast("int")
-    return joined.withColumn("copies", (whole + extra).cast("int")).drop("rate")
+    extra = (uniform(F.col("_doc"), seed=seed) < F.col("rate") - whole).cast("int")
+    return (joined.withColumn("copies", (whole + extra).cast("int")).drop("rate", "_from", "_source")
+            .withColumnRenamed("_doc", doc))
 
 
 def mix(docs: DataFrame, doc: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as it is taken, with its own columns."""
-    own = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), F.col(doc).alias("_doc"),
-                      F.col(text).alias("_body"), F.col(source).alias("_from"))
-    drawn = draw(own, "_doc", "_body", "_from", **options)
-    return drawn.select("_row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("_row.*")
+    drawn = draw(docs, doc, text, source, carry=F.struct(*[F.col(c) for c in docs.columns]), **options)
+    return drawn.select("carried", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("carried.*")

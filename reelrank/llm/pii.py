@@ -200,22 +200,6 @@ def find(docs: DataFrame, text: str = "text", classifier: dict[str, float] | Non
     return out.withColumn("spans", F.array_sort(F.concat("fixed", extra)))
 
 
-def redact(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with every span replaced by its kind in brackets."""
-    found = find(docs, text)
-    body = F.col(text)
-
-    def rest(spans: Column) -> Column:
-        # What stands before a span, from the end of the one before, then the kind.
-        ahead = F.transform(spans, lambda s, i: F.concat(
-            F.substring(body, F.coalesce(F.get(spans, i - 1)["end"], F.lit(0)) + 1,
-                        F.greatest(s["start"] - F.coalesce(F.get(spans, i - 1)["end"], F.lit(0)), F.lit(0))),
-            F.lit("["), s["kind"], F.lit("]")))
-        return F.concat(F.array_join(ahead, ""), F.substring(body, F.element_at(spans, -1)["end"] + 1, F.length(body)))
-
-    return found.withColumn(text, F.when(F.size("spans") > 0, rest(F.col("spans"))).otherwise(body)).select(*docs.columns)
-
-
 def joined(spans: Column) -> Column:
     """``kind:start:end`` of every span, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

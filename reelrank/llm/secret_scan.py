@@ -37,7 +37,7 @@ FORMATS = [
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 ]
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+_RUN, _DIGIT = re.compile(r"[A-Za-z0-9+/_=-]{16,}"), re.compile(r"[0-9]")
 # Every text with a span or a candidate has one of these.
 HINT = r"[0-9]|AKIA|[a-f]{24}|(?i:password|passwd|secret|token|api_?key)"
 
@@ -49,7 +49,7 @@ def known(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    return [m.span() for m in CANDIDATE.finditer(text)]
+    return [m.span() for m in _RUN.finditer(text) if _DIGIT.search(m[0])]
 
 
 def windows(text: str, start: int, end: int) -> list[str]:
