@@ -47,21 +47,24 @@ def usable_ratings(t: Tables, base_only: bool = False) -> DataFrame:
     return rows.where(in_rating_range(F.col("rating")))
 
 
-def als_blocks(spark, n_ratings: int) -> int:
-    """Blocks per side: one per RATINGS_PER_BLOCK ratings, between 2 and 4 per core."""
-    wanted = -(-n_ratings // RATINGS_PER_BLOCK)
-    return int(min(max(wanted, 2), max(2, spark.sparkContext.defaultParallelism * 4)))
+def als_blocks(n_ratings: int) -> int:
+    """Blocks per side: one per RATINGS_PER_BLOCK ratings, 2 at least.
+
+    The count changes the fitted vectors, so it follows from the data alone and not
+    from the cluster.
+    """
+    return max(-(-n_ratings // RATINGS_PER_BLOCK), 2)
 
 
 def make_als(spark, n_ratings: int, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
-             reg_param: float = DEFAULT_REG_PARAM, seed: int = DEFAULT_SEED) -> ALS:
+             reg_param: float = DEFAULT_REG_PARAM, seed: int = DEFAULT_SEED, blocks: int | None = None) -> ALS:
     """Explicit ALS with pinned block counts (so a fit is reproducible) and periodic checkpoints.
 
     Without checkpoints the lineage of a 30-iteration fit overflows the JVM
     stack, so a checkpoint directory is required.
     """
     require_checkpoint_dir(spark)
-    blocks = als_blocks(spark, n_ratings)
+    blocks = blocks or als_blocks(n_ratings)
     return ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=False,
                nonnegative=False, userCol="user_id", itemCol="movie_id", ratingCol="rating",
                numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="drop",
@@ -75,11 +78,11 @@ def als_input(rows: DataFrame) -> DataFrame:
 
 
 def fit_als(rows: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
-            reg_param: float = DEFAULT_REG_PARAM, seed: int = DEFAULT_SEED) -> ALSModel:
+            reg_param: float = DEFAULT_REG_PARAM, seed: int = DEFAULT_SEED, blocks: int | None = None) -> ALSModel:
     data = als_input(rows).persist()
     try:
         n = data.count()
-        return make_als(rows.sparkSession, n, rank, max_iter, reg_param, seed).fit(data)
+        return make_als(rows.sparkSession, n, rank, max_iter, reg_param, seed, blocks).fit(data)
     finally:
         data.unpersist()
 
@@ -204,27 +207,12 @@ def solve_side(rows: DataFrame, key: str, other: str, other_vectors: DataFrame,
              .join(hot, "id", "left"))
     plain = (terms.where(F.col("_hot").isNull()).drop("_hot").repartition(parts, "id")
              .mapInPandas(_make_solver(reg_param, from_rows=True), SOLVED))
-    hot_partials = (spread(terms.where(F.col("_hot")).drop("_hot"))
-                    .mapInPandas(_partial_normal_sums, PARTIAL_SUMS))
+    hot_partials = terms.where(F.col("_hot")).drop("_hot").mapInPandas(_partial_normal_sums, PARTIAL_SUMS)
     hot_solved = hot_partials.repartition(parts, "id").mapInPandas(_make_solver(reg_param, from_rows=False),
                                                                  SOLVED)
     return plain.unionByName(hot_solved)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Rows spread over at least one partition per core, round-robin (no key, so no hot key).
-
-    Per-row work here (outer products, partial sums) is far heavier than
-    reading the row, so a scan that yields fewer partitions than cores (one
-    small file) would leave cores idle.  Inputs that already have enough
-    partitions are left as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
-
-
 def solve_user_factors(t: Tables, reg_param: float = DEFAULT_REG_PARAM) -> DataFrame:
     """Each rater's least-squares vector against the saved movie factors."""
     rows = usable_ratings(t)

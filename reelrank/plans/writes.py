@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators import updates
+from reelrank.session import cut_lineage
 from reelrank.sources.tables import Tables
 from reelrank.sources.versioned import VersionedTable
 
+OUTCOME = ("seq", "status", "user_id", "movie_id", "rating_value")
+
 
 def submitted_ratings_table(spark, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root.rstrip('/')}/submitted_ratings")
@@ -38,17 +41,27 @@ def submit_ratings(t: Tables, root: str, requests: DataFrame | None = None) -> D
     Returns one outcome per distinct submission:
     ``seq, status, user_id, movie_id, rating_value``.  Only accepted
     submissions (catalog movies, known users, valid ratings) reach the table.
+
+    Over several batches, a pair keeps the rating with the highest ``seq``, and a
+    submission delivered again is not applied again: its first outcome is returned.
     """
     table = submitted_ratings_table(t.spark, root)
     stored = current_submitted(t, table)
+    requests = t.rating_requests if requests is None else requests
+    known = None
+    if table.exists():
+        log = table.read_all("outcomes", table.read(part="outcomes").schema).select(*OUTCOME)
+        known = cut_lineage(log.join(requests.select("seq").distinct(), "seq", "left_semi"))
+        requests = requests.join(known.select("seq"), "seq", "left_anti")
     # Both parts of the version derive from the outcomes: compute them once for this write.
     outcomes = updates.submission_outcomes(t, requests, stored).persist()
     try:
-        merged = updates.upsert_ratings(t, outcomes, stored)
+        merged = updates.merge_latest(stored, outcomes)
         version = table.write_parts({"outcomes": outcomes, "ratings": merged}, note="submit_ratings")
     finally:
         outcomes.unpersist()
-    return table.read(version, "outcomes").select("seq", "status", "user_id", "movie_id", "rating_value")
+    new = table.read(version, "outcomes").select(*OUTCOME)
+    return new if known is None else known.unionByName(new)
 
 
 def register_users(t: Tables, root: str, requests: DataFrame | None = None) -> DataFrame:
