@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import als, tuning
+from reelrank.operators import als, side_by_side, tuning
 from reelrank.plans import engine
 from reelrank.sources.models import ModelStore
 from reelrank.sources.tables import Tables
@@ -98,7 +98,7 @@ def test_split_is_reproducible_and_keeps_pairs_together(spark, odd_dir):
 def test_grid_search_and_best_params(spark, small_dir):
     t = Tables(spark, small_dir)
     grid = [(4, 10, 0.05), (8, 12, 0.05), (4, 10, 0.09)]
-    results = tuning.grid_search(t, grid, parallelism=3).toPandas()
+    results = tuning.grid_search(t, grid).toPandas()
     assert list(results["grid_index"]) == [0, 1, 2]
     assert results["scored"].nunique() == 1 and results["scored"].iloc[0] > 0
     assert np.isfinite(results["rmse"]).all()
@@ -107,6 +107,53 @@ def test_grid_search_and_best_params(spark, small_dir):
     assert best["grid_index"] == want["grid_index"]
 
 
+@pytest.mark.parametrize("hot_rows", [100_000, 7])
+def test_models_side_by_side_match_a_plain_fit(spark, monkeypatch, hot_rows):
+    # Low limits cut popular ids over several blocks and into several pieces of work.
+    monkeypatch.setattr(side_by_side, "HOT_ID_ROWS", hot_rows)
+    monkeypatch.setattr(side_by_side, "ROWS_AT_ONCE", 1 << 14 if hot_rows > 7 else 5)
+    draw = np.random.default_rng(3)
+    rows = [(int(u), int(m), float(r)) for u, m, r in
+            zip(draw.integers(0, 12, 90), draw.integers(0, 9, 90) ** 2 // 9, draw.integers(1, 11, 90) / 2)]
+    train, held_out = rows[:70], [r for r in rows[70:] if {r[0]} <= {t[0] for t in rows[:70]}
+                                  and {r[1]} <= {t[1] for t in rows[:70]}]
+    columns = "user_id long, movie_id long, rating double"
+    models = [side_by_side.Model(2, 0.05), side_by_side.Model(3, 0.2)]
+    got = {(r.iteration, r.model): (r.rmse, r.scored) for r in side_by_side.errors_by_iteration(
+        spark.createDataFrame(train, columns), spark.createDataFrame(held_out + [(99, 1, 3.0)], columns),
+        models, [1, 3], seed=5).collect()}
+
+    def half_step(key, other, vectors, reg):
+        out = {}
+        for i in {r[key] for r in train}:
+            own = [r for r in train if r[key] == i]
+            y = np.stack([vectors[r[other]] for r in own])
+            out[i] = np.linalg.solve(y.T @ y + reg * len(own) * np.eye(y.shape[1]), y.T @ [r[2] for r in own])
+        return out
+
+    for index, (rank, reg) in enumerate(models):
+        begin = 0 if index == 0 else models[0].rank
+        users = {}
+        for u in {r[0] for r in train}:
+            v = np.random.default_rng([5, u]).standard_normal(5)[begin:begin + rank]
+            users[u] = v / np.linalg.norm(v)
+        for iteration in (1, 2, 3):
+            movies = half_step(1, 0, users, reg)
+            users = half_step(0, 1, movies, reg)
+            if iteration != 2:
+                want = np.sqrt(np.mean([(users[u] @ movies[m] - r) ** 2 for u, m, r in held_out]))
+                assert got[iteration, index] == (pytest.approx(want, rel=1e-3), len(held_out))
+
+
+def test_grid_point_is_as_good_as_a_fit_of_its_own(spark, small_dir):
+    t = Tables(spark, small_dir)
+    train, val = tuning.tuning_parts(t)
+    alone = tuning.rmse_of(als.fit_als(train, 4, 15, 0.09).transform(als.als_input(val))).first()
+    point = tuning.grid_search(t, [(4, 15, 0.09)]).first()
+    assert point["scored"] == alone["scored"]
+    assert point["rmse"] == pytest.approx(alone["rmse"], rel=0.1)
+
+
 def test_best_params_ties_and_nulls(spark):
     # Made-up grid results: two points tie on RMSE, one could not be scored.
     rows = [(0, 4, 10, 0.1, 1.5, 10), (1, 8, 10, 0.1, 1.2, 10), (2, 8, 11, 0.1, 1.2, 10), (3, 4, 9, 0.1, None, 0)]
