@@ -21,9 +21,13 @@ table without rows gives files without blocks.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +44,14 @@ LONGEST_KEPT = 64
 BROADCAST_BLOCKS = 1_000_000
 TEXTS_AT_ONCE = 512
 
+# A byte-level tokenizer cuts before a space that a word or sign follows.
+SPACE_CUTS = re.compile(r"(?= \S)")
+SPACE_RUN = re.compile(r" (?:\s|$)")
+LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+# Places inside a word where a byte-level tokenizer always cuts: from a letter to a
+# sign or a line end, and from a single line end to a letter.
+WORD_CUTS = re.compile(rf"(?<=[{LETTER}])(?=[!-&(-/:-@\[-`{{-~\n])|(?<=\S\n)(?=[{LETTER}])")
+
 
 class Boundaries:
     """Non-decreasing numbers (ends of documents) in Elias-Fano code.
@@ -93,41 +105,61 @@ class Boundaries:
 class Encoder:
     """Encodes texts with a tokenizer, each distinct piece of text once.
 
-    A byte-level tokenizer never joins characters across a single space between two
-    others, so such a text can be cut there and its pieces' ids kept.
+    A byte-level tokenizer never joins characters across certain places, so a text can
+    be cut there and its pieces' ids kept.
     """
 
-    def __init__(self, definition: str, dtype: str):
+    def __init__(self, definition: str, id_bytes: int):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
+        self.tokenizer, self.dtype = Tokenizer.from_str(definition), "H" if id_bytes == 2 else "I"
         d = json.loads(definition)
         pre = d.get("pre_tokenizer") or {}
         self.cuts = (pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True)
                      and not d.get("normalizer") and not any(" " in t["content"] or t["lstrip"] or t["rstrip"]
                                                              for t in d.get("added_tokens", [])))
+        self.whole = re.compile("|".join(re.escape(t["content"]) for t in d.get("added_tokens", [])) or r"(?!)")
         self.known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
-        if not self.cuts or "  " in text or "\0" in text:
+        if not self.cuts:
             return [text]
-        return text.replace(" ", "\0 ").split("\0")
+        if "\0" in text or SPACE_RUN.search(text):
+            return SPACE_CUTS.split(text)
+        return text.replace(" ", "\0 ").split("\0")  # the same cuts, faster
+
+    def _learn(self, pieces: list[str]) -> None:
+        ids = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        self.known.update(zip(pieces, (array(self.dtype, e.ids).tobytes() for e in ids)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [self._pieces(t) for t in texts]
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
+            # The pieces met first are the frequent ones.
+            self.known = dict(itertools.islice(self.known.items(), CACHED_PIECES // 2))
         new = list(set().union(*cut).difference(self.known))
-        ids = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, self.dtype).tobytes() for e in ids)))
+        if self.cuts:
+            parts = [[p] if self.whole.search(p) else WORD_CUTS.split(p) for p in new]
+            fresh = list(set().union(*parts).difference(self.known))
+            self._learn(fresh)
+            self.known.update(zip(new, [b"".join(map(self.known.__getitem__, p)) for p in parts]))
+        else:
+            fresh = new
+            self._learn(new)
         out = [b"".join(map(self.known.__getitem__, p)) for p in cut]
-        for piece in new:
+        for piece in {*new, *fresh}:
             if len(piece) > LONGEST_KEPT:
                 del self.known[piece]
         return out
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str, id_bytes: int) -> Encoder:
+    """One encoder per Python worker, so that later tasks find its pieces."""
+    return Encoder(definition, id_bytes)
+
+
 def _block(part: int, block: int, docs: list, ids: list[bytes], id_bytes: int, doc_type: pa.DataType) -> pa.RecordBatch:
     ends = np.cumsum([len(x) // id_bytes for x in ids])
     code = Boundaries.encode(ends)
@@ -141,8 +173,7 @@ def _block(part: int, block: int, docs: list, ids: list[bytes], id_bytes: int, d
 
 def _encode(definition: str, end_id: int, id_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dtype = f"<u{id_bytes}"
-        encoder, end = Encoder(definition, dtype), np.array([end_id], dtype).tobytes()
+        encoder, end = _encoder(definition, id_bytes), end_id.to_bytes(id_bytes, "little")
         part, block, docs, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
             for k in range(0, len(batch), TEXTS_AT_ONCE):
