@@ -130,6 +130,11 @@ def recommend_all_users_approx(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.recommend_all_users_approx(_tables(spark, folder))
 
 
+def recommend_similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest other movies of every catalog movie, for a "more like this" list."""
+    return scoring.recommend_similar_movies(_tables(spark, folder))
+
+
 def unrated_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.unrated_candidates(_tables(spark, folder))
 

@@ -28,7 +28,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -200,7 +200,6 @@ def top_k_per_user(users: DataFrame, candidates: DataFrame, *, rated: bool = Fal
     merged = outputs[0]
     for o in outputs[1:]:
         merged = merged.unionByName(o)
-    from pyspark.sql import Window
     w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "movie_id")
     k_of = users.select("user_id", "k")
     return (merged.join(k_of, "user_id").withColumn("rank", F.row_number().over(w))
@@ -407,3 +406,53 @@ pairs AS (SELECT user_id, movie_id FROM ratings UNION SELECT user_id, movie_id F
 SELECT u.user_id, m.movie_id FROM u CROSS JOIN movies m
 WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.user_id = u.user_id AND p.movie_id = m.movie_id)
 """
+
+
+def _make_similar_kernel(bc, k: int, block_cells: int):
+    def kernel(batches):
+        ids, mat = bc.value
+        squares = np.einsum("ij,ij->i", mat, mat)
+        block = max(1, block_cells // max(len(ids), 1))
+        for pdf in batches:
+            for s in range(0, len(pdf), block):
+                movies = pdf["movie_id"].to_numpy(np.int64)[s:s + block]
+                vecs = np.stack(pdf["features"].to_numpy()[s:s + block]).astype(np.float64)
+                dots = vecs @ mat.T
+                # In the order of the cosines, and equal vectors up to length give equal values.
+                order = dots * np.abs(dots) / squares
+                order[movies[:, None] == ids] = -np.inf
+                cols, vals = _top_columns(order, min(k, len(ids)))
+                r_i, pos = np.nonzero(~np.isneginf(vals))
+                col = cols[r_i, pos]
+                lengths = np.sqrt(np.einsum("ij,ij->i", vecs, vecs)[r_i] * squares[col])
+                yield pd.DataFrame({"movie_id": movies[r_i], "rank": (pos + 1).astype(np.int32),
+                                    "similar_movie_id": ids[col], "similarity": dots[r_i, col] / lengths,
+                                    "_order": vals[r_i, pos]})
+    return kernel
+
+
+def similar_movies(movies: DataFrame, movie_factors: DataFrame, k: int = 10, *,
+                   max_broadcast_movies: int = MAX_BROADCAST_MOVIES, block_cells: int = BLOCK_CELLS) -> DataFrame:
+    """The ``k`` other movies nearest to every catalog movie by cosine of the factors, ties to the lower id.
+
+    Movies without factors, or with factors that are all zero, take no part.
+    """
+    spark = movies.sparkSession
+    known = catalog_candidates(movie_factors, movies).where(F.exists("features", lambda x: x != 0))
+    asked = known.repartition(scoring_partitions(spark), "movie_id")
+    schema = "movie_id long, rank int, similar_movie_id long, similarity double, _order double"
+    chunks = _movie_chunks(known, max_broadcast_movies)
+    found = None
+    for chunk in chunks:
+        kernel = _make_similar_kernel(spark.sparkContext.broadcast(_collect_candidates(chunk)), k, block_cells)
+        part = asked.mapInPandas(kernel, schema)
+        found = part if found is None else found.unionByName(part)
+    if len(chunks) > 1:
+        best = Window.partitionBy("movie_id").orderBy(F.desc("_order"), "similar_movie_id")
+        found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    titles = movies.select(F.col("movie_id").alias("similar_movie_id"), "title")
+    return found.join(titles, "similar_movie_id").select("movie_id", "rank", "similar_movie_id", "title", "similarity")
+
+
+def recommend_similar_movies(t: Tables, k: int = 10) -> DataFrame:
+    return similar_movies(t.movies, t.movie_factors, k)
