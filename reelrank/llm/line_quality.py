@@ -33,8 +33,6 @@ SYMBOLS = "#*$%&|<>"
 
 LINE_LIMIT = 25
 """A line in more documents of a host than this is repeated."""
-LONGEST_LINE = 200
-"""A longer line that repeats (in characters that aren't blank) is a copied passage, not boilerplate."""
 COPIED_SHARE = 0.2
 """A line is copied with its document if one identity holds this share of its documents."""
 MIN_LEFT = 0.2
@@ -119,8 +117,7 @@ def _lines(docs: DataFrame, doc: str, text: str, host: str) -> DataFrame:
                     F.get("_long", F.lit(1))["line"].alias("_second"), F.explode("_all").alias("_x"))
             .select("_doc", "_text", "_host", F.col("_x.line").alias("_line"), F.col("_x.chars").alias("_length"),
                     F.when(F.col("_x.line") == F.col("_first"), F.col("_second")).otherwise(F.col("_first"))
-                    .alias("_identity"))
-            .where(F.col("_length") <= LONGEST_LINE))
+                    .alias("_identity")))
 
 
 def repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str = "source",

@@ -42,6 +42,14 @@ def test_documents_of_repeated_lines_go_and_copies_stay(spark):
     assert notice not in stripped.text and stripped.text.startswith(own[3][:50])
 
 
+def test_long_passages_in_different_documents_are_repeated(spark):
+    passage = prose(90, 777).replace("\n", " ")
+    texts = [f"{prose(60, i)}\n{passage}" for i in range(40)] + [passage]
+    docs = documents(spark, texts, sources=("h",))
+    assert {r.doc_id for r in line_quality.judge(docs).where("not kept").collect()} == {40}
+    assert not any(passage in r.text for r in line_quality.strip_repeated_lines(docs).collect())
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     docs = documents(spark, ODD + [prose(20 + i % 50, i) for i in range(3000)])
     drawn = mixture.draw(docs).cache()
