@@ -5,12 +5,11 @@ the lines that many documents of one host carry (menus, notices, licence
 lines), and ``judge`` rejects a document that keeps too little text without
 them.  ``strip_repeated_lines`` takes those lines out of the texts.
 
-Copies of one document share every line, which says nothing about boilerplate.
-So each occurrence of a line is filed under the *identity* of the document it
-stands in: the longest of the document's other lines.  Copies and near
-copies mostly have one identity.  A line counts as repeated only if no single
-identity holds a fifth of its documents or more; copied articles are left to the
-near-duplicate step.
+Copies of one document share every line, which says nothing about boilerplate.  So a
+line counts once for all documents that are near copies of each other as a whole, and is
+repeated if enough different documents are left.  Copied articles are left to the
+near-duplicate step.  Near copies are told by sketches: the smallest hashes of a text's
+word runs.  Only texts with a line in many documents need one.
 
 Defined results for odd input: a null or empty text has no words, fails the base
 rules and is rejected; a null host is a host of its own; repeated rows are each
@@ -24,7 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import once
+from reelrank.llm.graphs import components
 from reelrank.llm.words import BLANKS, UPPER, words
+from reelrank.session import cut_lineage
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -32,9 +33,13 @@ WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 
 LINE_LIMIT = 25
-"""A line in more documents of a host than this is repeated."""
-COPIED_SHARE = 0.2
-"""A line is copied with its document if one identity holds this share of its documents."""
+"""A line in more different documents of a host than this is repeated."""
+SKETCH = 128
+"""Hashes in the sketch of a text."""
+LEADS = 32
+"""So many of them lead to texts to compare with."""
+NEAR = 0.7
+"""Texts that share this part of their word runs are near copies."""
 MIN_LEFT = 0.2
 """A document that keeps a smaller share of its characters without repeated lines is depleted."""
 
@@ -100,42 +105,71 @@ def _bare_lines(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame, doc: str, text: str, host: str) -> DataFrame:
-    """A row for each distinct line of each document: host, line hash, characters and identity."""
-    hashed = F.transform(_bare_lines(F.col(text)), lambda x: F.struct(
+    """A row for each distinct line of each document: text hash, host, line hash and characters."""
+    lines = F.transform(_bare_lines(F.col(text)), lambda x: F.struct(
         F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
-    ordered = F.array_sort(F.filter(hashed, lambda x: x["chars"] > 0))
+    return (docs.where(F.col(text).isNotNull())
+            .select(F.col(doc).alias("_doc"), F.xxhash64(text).alias("_text"), F.col(host).alias("_host"),
+                    F.explode(F.array_distinct(F.filter(lines, lambda x: x["chars"] > 0))).alias("_x"))
+            .select("_doc", "_text", "_host", F.col("_x.line").alias("_line"), F.col("_x.chars").alias("_length")))
 
-    def distinct(lines: Column) -> Column:
-        return F.filter(lines, lambda x, j: (j == 0) | (F.get(lines, j - 1)["line"] != x["line"]))
 
-    rows = docs.where(F.col(text).isNotNull()).select(
-        F.col(doc).alias("_doc"), F.xxhash64(text).alias("_text"), F.col(host).alias("_host"),
-        once(ordered, distinct).alias("_all"))
-    longest = F.reverse(F.array_sort(F.transform("_all", lambda x: F.struct(x["chars"], x["line"].alias("line")))))
-    return (rows.withColumn("_long", F.slice(longest, 1, 2))
-            .select("_doc", "_text", "_host", F.get("_long", F.lit(0))["line"].alias("_first"),
-                    F.get("_long", F.lit(1))["line"].alias("_second"), F.explode("_all").alias("_x"))
-            .select("_doc", "_text", "_host", F.col("_x.line").alias("_line"), F.col("_x.chars").alias("_length"),
-                    F.when(F.col("_x.line") == F.col("_first"), F.col("_second")).otherwise(F.col("_first"))
-                    .alias("_identity")))
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of a text's runs of five words, in order."""
+    def runs(ws: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(ws) - WINDOW, F.lit(0))),
+                           lambda i: F.xxhash64(F.slice(ws, i + 1, WINDOW)))
+
+    return F.slice(F.sort_array(F.array_distinct(once(words(text), runs))), 1, SKETCH)
+
+
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of the texts that have near copies, from ``node`` and ``sketch``.
+
+    A text is compared with the first text of each hash that leads somewhere, not with all of them.
+    """
+    leads = texts.select("node", F.explode(F.slice("sketch", 1, LEADS)).alias("hash"))
+    firsts = leads.groupBy("hash").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = leads.join(firsts, "hash").where("node <> first").select("node", "first").distinct()
+    other = texts.select(F.col("node").alias("first"), F.col("sketch").alias("other"))
+
+    def shared(least: Column) -> Column:
+        both = F.array_intersect(F.array_intersect("sketch", "other"), least)
+        return F.size(both) >= NEAR * F.size(least)
+
+    least = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    near = pairs.join(texts, "node").join(other, "first").where(once(least, shared))
+    return components(near.select(F.col("node").alias("a"), F.col("first").alias("b")))
+
+
+def _repeated(docs: DataFrame, doc: str, text: str, host: str, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The lines in more than ``limit`` documents of a host, where they stand, and those of them that are repeated."""
+    lines = _lines(docs, doc, text, host)
+    same_line = F.col("_host").eqNullSafe(F.col("_h")) & (F.col("_line") == F.col("_l"))
+    often = lines.groupBy(F.col("_host").alias("_h"), F.col("_line").alias("_l")).count().where(F.col("count") > limit)
+    hits = cut_lineage(lines.join(often.drop("count"), same_line).drop("_h", "_l"))
+    texts = (docs.select(F.xxhash64(text).alias("node"), F.col(text).alias("_body"))
+             .join(hits.select(F.col("_text").alias("node")).distinct(), "node", "left_semi")
+             .select("node", _sketch(F.col("_body")).alias("sketch"))
+             .groupBy("node").agg(F.first("sketch").alias("sketch")))
+    copies = _near_copies(cut_lineage(texts)).withColumnRenamed("node", "_text")
+    places = hits.select("_host", "_line", "_text").distinct().join(copies, "_text", "left")
+    found = (places.select("_host", "_line", F.coalesce("root", "_text").alias("_different")).distinct()
+             .groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("n_documents")).where(F.col("n_documents") > limit))
+    return hits, cut_lineage(found)
 
 
 def repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str = "source",
                    limit: int = LINE_LIMIT) -> DataFrame:
-    """``_host``, ``_line`` (hash) and ``n_documents`` of the lines above the limit."""
-    by_identity = (_lines(docs, doc, text, host).groupBy("_host", "_line", "_identity")
-                   .agg(F.count(F.lit(1)).alias("n")))
-    return (by_identity.groupBy("_host", "_line")
-            .agg(F.sum("n").alias("n_documents"), F.max("n").alias("_most"))
-            .where((F.col("n_documents") > limit) & (F.col("_most") < COPIED_SHARE * F.col("n_documents")))
-            .select("_host", "_line", "n_documents"))
+    """``_host``, ``_line`` (hash) and ``n_documents`` (different ones) of the lines above the limit."""
+    return _repeated(docs, doc, text, host, limit)[1]
 
 
 def _stripped(docs: DataFrame, doc: str, text: str, host: str, limit: int) -> DataFrame:
     """For each document with repeated lines: their hashes and characters, each line counted once."""
-    found = repeated_lines(docs, doc, text, host, limit).withColumnsRenamed({"_host": "_h", "_line": "_l"})
-    hit = _lines(docs, doc, text, host).join(
-        found, F.col("_host").eqNullSafe(F.col("_h")) & (F.col("_line") == F.col("_l")))
+    hits, found = _repeated(docs, doc, text, host, limit)
+    found = found.select(F.col("_host").alias("_h"), F.col("_line").alias("_l"))
+    hit = hits.join(found, F.col("_host").eqNullSafe(F.col("_h")) & (F.col("_line") == F.col("_l")))
     # A set, so that a repeated row brings each of its lines once.
     per_doc = hit.groupBy("_doc", "_text").agg(F.collect_set(F.struct("_line", "_length")).alias("_set"))
     return per_doc.select("_doc", "_text", F.col("_set._line").alias("_repeated"),

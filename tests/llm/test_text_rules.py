@@ -50,6 +50,17 @@ def test_long_passages_in_different_documents_are_repeated(spark):
     assert not any(passage in r.text for r in line_quality.strip_repeated_lines(docs).collect())
 
 
+def test_stubs_go_where_they_are_half_of_the_pages(spark):
+    menu = "Home news sport weather contact about us and all the other pages of this host"
+    notice = prose(70, 888).replace("\n", " ")  # longer than any line of the pages
+    stubs = [f"{menu}\n{prose(4, i)}\n{notice}" for i in range(60)]
+    pages = [f"{menu}\n{prose(150, 100 + i)}\n{notice}" for i in range(60)]
+    article = prose(400, 999).split(" ")
+    near = [" ".join([*article[:5 * i], f"new{i}", *article[5 * i + 1:]]) for i in range(60)]
+    docs = documents(spark, [*stubs, *pages, *near], sources=("h",))
+    assert {r.doc_id for r in line_quality.judge(docs).where("kept").collect()} == set(range(60, 180))
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     docs = documents(spark, ODD + [prose(20 + i % 50, i) for i in range(3000)])
     drawn = mixture.draw(docs).cache()
