@@ -15,6 +15,11 @@ def once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def row_key(doc: str, text: str) -> Column:
+    """Id and text hash of a row: texts that share an id, or have none, stay apart.  Null ids come last."""
+    return F.struct(F.col(doc).isNull().alias("no_id"), F.col(doc).alias("id"), F.xxhash64(text).alias("text"))
+
+
 def prefix_sums(values: Column) -> Column:
     """Running totals of an array of up to 2 ** 24 numbers.
 

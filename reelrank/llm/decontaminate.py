@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.columns import row_key
 from reelrank.llm.hashing import mix64
 
 SHORTEST_TILE = 5
@@ -157,5 +158,6 @@ def _matcher(items: Items, coverage: float):
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that leak no benchmark item."""
-    found = leaks(docs.select(doc, text), benchmark, doc, text).select(F.col(doc).alias("_leak")).distinct()
-    return docs.join(found, F.col(doc).eqNullSafe(F.col("_leak")), "left_anti")
+    keyed = docs.withColumn("_key", row_key(doc, text))
+    found = leaks(keyed.select("_key", text), benchmark, "_key", text).select(F.col("_key").alias("_leak")).distinct()
+    return keyed.join(found, F.col("_key") == F.col("_leak"), "left_anti").drop("_key")

@@ -185,9 +185,13 @@ def _with_repeated(docs: DataFrame, found: DataFrame, doc: str, text_hash: Colum
 def judge(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str = "source",
           limit: int = LINE_LIMIT, min_left: float = MIN_LEFT) -> DataFrame:
     """One row per document: its measures, ``base_failed``, ``n_repeated_lines``, ``left_share`` and ``kept``."""
+    return _judged(docs, _stripped(docs, doc, text, host, limit), doc, text, min_left).drop("_own")
+
+
+def _judged(docs: DataFrame, found: DataFrame, doc: str, text: str, min_left: float = MIN_LEFT) -> DataFrame:
+    """The verdicts, with the hash of each text as ``_own``."""
     own = docs.select(doc, text, F.xxhash64(text).alias("_own"))
-    measured = measure(own, text).drop(text)
-    judged = _with_repeated(measured, _stripped(docs, doc, text, host, limit), doc, F.col("_own")).drop("_own")
+    judged = _with_repeated(measure(own, text).drop(text), found, doc, F.col("_own"))
     left = 1 - F.coalesce("_out", F.lit(0)) / F.greatest("word_chars", F.lit(1))
     return (judged.withColumn("n_repeated_lines", F.greatest(F.size(F.coalesce("_repeated", F.array())), F.lit(0)))
             .withColumn("left_share", left).withColumn("kept", ~F.col("base_failed") & (left >= min_left))
@@ -208,6 +212,6 @@ def strip_repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text
 
 def keep_good(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass the rules, with their own columns."""
-    verdicts = (judge(docs.select(doc, text, host), doc, text, host)
-                .where(~F.col("kept")).select(F.col(doc).alias("_bad")).distinct())
-    return docs.join(verdicts, F.col(doc).eqNullSafe(F.col("_bad")), "left_anti")
+    bad = (_judged(docs, _stripped(docs, doc, text, host, LINE_LIMIT), doc, text).where(~F.col("kept"))
+           .select(F.col(doc).alias("_bad"), F.col("_own").alias("_bad_text")).distinct())
+    return docs.join(bad, F.col(doc).eqNullSafe(F.col("_bad")) & (F.xxhash64(text) == F.col("_bad_text")), "left_anti")

@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.columns import row_key
 from reelrank.llm.graphs import components
 from reelrank.llm.hashing import mix64, shingle_sets
 from reelrank.session import cut_lineage
@@ -236,10 +237,14 @@ def linked_components(docs: DataFrame, doc: str = "doc_id", text: str = "text",
 
 def keep_one(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingle: int = 5,
              percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with one document of each component, the one with the smallest id."""
-    found = linked_components(docs.select(doc, text), doc, text, shingle, percent)
-    copies = found.where(~F.col(doc).eqNullSafe(F.col("component_id"))).select(F.col(doc).alias("_copy")).distinct()
-    kept = docs.join(copies, F.col(doc).eqNullSafe(F.col("_copy")), "left_anti")
-    if not docs.groupBy(doc).count().where("count > 1").isEmpty():  # repeated rows
-        kept = kept.dropDuplicates([doc])
-    return kept
+    """The rows of ``docs`` with one document of each component, the one with the smallest id.
+
+    Rows are told apart by id and text together; only rows that agree in both are repeated rows.
+    """
+    keyed = docs.withColumn("_key", row_key(doc, text))
+    found = linked_components(keyed.select("_key", text), "_key", text, shingle, percent)
+    copies = found.where(F.col("_key") != F.col("component_id")).select(F.col("_key").alias("_copy")).distinct()
+    kept = keyed.join(copies, F.col("_key") == F.col("_copy"), "left_anti")
+    if not keyed.groupBy("_key").count().where("count > 1").isEmpty():  # repeated rows
+        kept = kept.dropDuplicates(["_key"])
+    return kept.drop("_key")
