@@ -3,7 +3,8 @@
 ``measure`` computes the measures of each text alone.  ``repeated_lines`` finds
 the lines that many documents of one host carry (menus, notices, licence
 lines), and ``judge`` rejects a document that keeps too little text without
-them.  ``strip_repeated_lines`` takes those lines out of the texts.
+them.  ``strip_repeated_lines`` takes those lines out of the texts, and ``keep_good``
+does both.
 
 Copies of one document share every line, which says nothing about boilerplate.  So a
 line counts once for all documents that are near copies of each other as a whole, and is
@@ -40,6 +41,7 @@ LEADS = 32
 """So many of them lead to texts to compare with."""
 NEAR = 0.7
 """Texts that share this part of their word runs are near copies."""
+BROADCAST_ROWS = 1_000_000
 MIN_LEFT = 0.2
 """A document that keeps a smaller share of its characters without repeated lines is depleted."""
 
@@ -114,6 +116,12 @@ def _lines(docs: DataFrame, doc: str, text: str, host: str) -> DataFrame:
             .select("_doc", "_text", "_host", F.col("_x.line").alias("_line"), F.col("_x.chars").alias("_length")))
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """``table``, which is sent to the texts as long as it is small, so that the texts need not move."""
+    table = cut_lineage(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _sketch(text: Column) -> Column:
     """The smallest hashes of a text's runs of five words, in order."""
     def runs(ws: Column) -> Column:
@@ -147,9 +155,9 @@ def _repeated(docs: DataFrame, doc: str, text: str, host: str, limit: int) -> tu
     lines = _lines(docs, doc, text, host)
     same_line = F.col("_host").eqNullSafe(F.col("_h")) & (F.col("_line") == F.col("_l"))
     often = lines.groupBy(F.col("_host").alias("_h"), F.col("_line").alias("_l")).count().where(F.col("count") > limit)
-    hits = cut_lineage(lines.join(often.drop("count"), same_line).drop("_h", "_l"))
+    hits = cut_lineage(lines.join(_small(often.drop("count")), same_line).drop("_h", "_l"))
     texts = (docs.select(F.xxhash64(text).alias("node"), F.col(text).alias("_body"))
-             .join(hits.select(F.col("_text").alias("node")).distinct(), "node", "left_semi")
+             .join(_small(hits.select(F.col("_text").alias("node")).distinct()), "node", "left_semi")
              .select("node", _sketch(F.col("_body")).alias("sketch"))
              .groupBy("node").agg(F.first("sketch").alias("sketch")))
     copies = _near_copies(cut_lineage(texts)).withColumnRenamed("node", "_text")
@@ -198,10 +206,7 @@ def _judged(docs: DataFrame, found: DataFrame, doc: str, text: str, min_left: fl
             .drop("_repeated", "_out"))
 
 
-def strip_repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str = "source",
-                         limit: int = LINE_LIMIT) -> DataFrame:
-    """``docs`` with the repeated lines taken out of every text."""
-    found = _stripped(docs, doc, text, host, limit)
+def _without(docs: DataFrame, found: DataFrame, doc: str, text: str) -> DataFrame:
     marked = _with_repeated(docs, found, doc, F.xxhash64(text))
     bare = _bare_lines(F.col(text))
     rest = once(bare, lambda b: F.filter(F.split(F.col(text), "\n"),
@@ -210,8 +215,20 @@ def strip_repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text
     return marked.withColumn(text, stripped).select(*docs.columns)
 
 
-def keep_good(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that pass the rules, with their own columns."""
-    bad = (_judged(docs, _stripped(docs, doc, text, host, LINE_LIMIT), doc, text).where(~F.col("kept"))
-           .select(F.col(doc).alias("_bad"), F.col("_own").alias("_bad_text")).distinct())
-    return docs.join(bad, F.col(doc).eqNullSafe(F.col("_bad")) & (F.xxhash64(text) == F.col("_bad_text")), "left_anti")
+def strip_repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str = "source",
+                         limit: int = LINE_LIMIT) -> DataFrame:
+    """``docs`` with the repeated lines taken out of every text."""
+    return _without(docs, _stripped(docs, doc, text, host, limit), doc, text)
+
+
+def keep_good(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str = "source",
+              length: str = "n_chars") -> DataFrame:
+    """The rows of ``docs`` that pass the rules, without repeated lines; ``length``, if there, is that of the new text."""
+    found = _small(_stripped(docs, doc, text, host, LINE_LIMIT))
+    bad = _small(_judged(docs, found, doc, text).where(~F.col("kept"))
+                 .select(F.col(doc).alias("_bad"), F.col("_own").alias("_bad_text")).distinct())
+    good = docs.join(bad, F.col(doc).eqNullSafe(F.col("_bad")) & (F.xxhash64(text) == F.col("_bad_text")), "left_anti")
+    out = _without(good, found, doc, text)
+    if length not in docs.columns:
+        return out
+    return out.withColumn(length, F.length(text).cast(docs.schema[length].dataType))

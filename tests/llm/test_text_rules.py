@@ -36,8 +36,10 @@ def test_documents_of_repeated_lines_go_and_copies_stay(spark):
     own = [f"{prose(40, i)}\n{notice}\n{menu}" for i in range(60)]
     copied = [prose(60, 999)] * 60
     docs = documents(spark, [*own, *copied, f"{notice}\n{menu}"], sources=("h",))
-    kept = {r.doc_id for r in line_quality.keep_good(docs).collect()}
-    assert kept == set(range(120))
+    good = line_quality.keep_good(docs).collect()
+    assert {r.doc_id for r in good} == set(range(120))
+    assert not any(notice in r.text or menu in r.text for r in good)
+    assert all(r.n_chars == len(r.text) for r in good)
     stripped = line_quality.strip_repeated_lines(docs).where("doc_id = 3").first()
     assert notice not in stripped.text and stripped.text.startswith(own[3][:50])
 
