@@ -6,8 +6,9 @@
    class name.
 2. The paths of all pages of a host are summed up in Spark.  The winner is the deepest
    path that holds nearly all of the text.
-3. Every page is read again, and the blocks within the host's path are its main text.  A
-   page without that path uses its own best one.
+3. Every page is read again.  Its main text are the blocks within the article or main
+   element around the host's path, or all blocks not left out if there is none.  A page with
+   most of its text elsewhere uses its own best path.
 
 Defined results for odd input: a null or empty page has an empty text; a null or
 malformed address is a host of its own; unclosed tags, comments and references are read
@@ -118,6 +119,13 @@ def _deepest(sums: dict[str, int]) -> str:
     return max((p for p, n in sums.items() if n >= NEARLY_ALL * most), key=lambda p: (p.count(">"), p), default="")
 
 
+def _whole(path: str) -> str:
+    """The outermost article or main on a path; without one an empty path, which holds all blocks."""
+    steps = path.split(">")
+    top = next((k for k, step in enumerate(steps) if step.split(".")[0] in ("article", "main")), -1)
+    return ">".join(steps[:top + 1])
+
+
 def host_paths(pages: DataFrame, html_column: str = "html", url: str = "url") -> DataFrame:
     """``host`` and ``path``, the container that its pages agree on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +160,10 @@ def extract(pages: DataFrame, page: str = "page_id", html_column: str = "html",
             for raw, path in zip(batch.column("_html"), batch.column("path").to_pylist()):
                 found = blocks(raw.as_py() or "")
                 inside = lambda p, top: p == top or p.startswith(top + ">")
-                if not any(path and inside(p, path) for p, _ in found):
-                    path = _deepest(_credits(found))
+                path = _whole(path or "")
+                held = sum(len(t) for p, t in found if path and inside(p, path))
+                if 2 * held <= sum(len(t) for _, t in found):  # another layout
+                    path = _whole(_deepest(_credits(found)))
                 texts.append("\n\n".join(t for p, t in found if not path or inside(p, path)))
             yield pa.RecordBatch.from_arrays([batch.column("_page"), batch.column("_url"), pa.array(texts, pa.string())],
                                              names=["page", "url", "text"])
