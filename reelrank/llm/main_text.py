@@ -10,6 +10,8 @@
    element around the host's path, or all blocks not left out if there is none.  A page with
    most of its text elsewhere uses its own best path.
 
+An element is not left out for its class name if it holds the article itself.
+
 Defined results for odd input: a null or empty page has an empty text; a null or
 malformed address is a host of its own; unclosed tags, comments and references are read
 as browsers do; repeated rows are each returned; a table without rows gives a result
@@ -54,6 +56,10 @@ def blocks(page: str) -> list[tuple[str, str]]:
     """``(container path, text)`` of every text block outside of the parts left out, in page order."""
     found: list[tuple[str, str]] = []
     stack: list[tuple[str, str, bool]] = []  # tag, path, left out
+    named: list[tuple[int, ...]] = []  # for each block the elements around it whose names mark noise
+    marks: list[bool] = []  # for each such element, whether the page's main or first article is in it
+    around: list[tuple[int, int]] = []  # those open now: depth in the stack, number
+    seen = ""  # "article" or "main" once there was one
     text: list[str] = []
     at = 0
 
@@ -62,6 +68,12 @@ def blocks(page: str) -> list[tuple[str, str]]:
         text.clear()
         if words:
             found.append((next((p for _, p, _ in reversed(stack) if p), ""), " ".join(words)))
+            named.append(tuple(k for _, k in around))
+
+    def close(depth: int) -> None:
+        del stack[depth:]
+        while around and around[-1][0] >= depth:
+            around.pop()
 
     while m := _MARKUP.search(page, at):
         skipping = bool(stack) and stack[-1][2]
@@ -71,13 +83,21 @@ def blocks(page: str) -> list[tuple[str, str]]:
         tag = (m[2] or "").lower()
         if not tag:
             continue
-        if tag in BLOCKS and not skipping:
+        if not skipping and (tag in BLOCKS or (around and m[1] and stack[-1][0] == tag)):
             flush()
         if m[1]:
-            if any(t == tag for t, *_ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
+            if depth is not None:
+                close(depth)
             continue
+        if tag in BLOCKS:  # ends an open paragraph, and an item an open item of the same list
+            for k in range(len(stack) - 1, -1, -1):
+                if stack[k][0] == "p" or (tag == stack[k][0] == "li"):
+                    close(k)
+                    skipping = bool(stack) and stack[-1][2]
+                    break
+                if stack[k][0] in LEFT_OUT or stack[k][0] in CONTAINERS or stack[k][0] in ("ul", "ol"):
+                    break
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(page, at)
             at = end.start() if end else len(page)
@@ -85,22 +105,50 @@ def blocks(page: str) -> list[tuple[str, str]]:
         if tag == "br":
             text.append("\n")
         if tag == "body":  # ends an unclosed head
-            stack = [s for s in stack if s[0] == "html"]
+            close(next((k for k, s in enumerate(stack) if s[0] != "html"), len(stack)))
             skipping = False
         if tag in EMPTY or (m[3].endswith("/") and tag not in BLOCKS):
             continue
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[3]))
         inside = any(t == "article" for t, *_ in stack)
-        out = skipping or tag in LEFT_OUT or (tag == "header" and not inside) or (
-            tag not in ("html", "body", "article", "main") and bool(NOISE.search(names)))
-        if tag in CONTAINERS or out:
+        out = skipping or tag in LEFT_OUT or (tag == "header" and not inside)
+        noise = not out and tag not in ("html", "body", "article", "main") and bool(NOISE.search(names))
+        if not out and (tag == "main" and seen != "main" or tag == "article" and not seen):
+            seen, holders = tag, {k for _, k in around}
+            marks = [k in holders for k in range(len(marks))]
+        if noise:
+            if tag not in BLOCKS:
+                flush()
+            around.append((len(stack), len(marks)))
+            marks.append(False)
+        if tag in ("ul", "ol") and not out and not noise:
+            stack.append((tag, "", False))
+        elif tag in CONTAINERS or out or noise:
             above = next((p for _, p, _ in reversed(stack) if p), "")
             own = ".".join([tag, *sorted({re.sub(r"\d+", "#", n) for n in names.split()})])
             stack.append((tag, f"{above}>{own}" if above else own, out))
     if not (stack and stack[-1][2]):
         text.append(page[at:])
         flush()
-    return found
+    return _without_noise(found, named, marks)
+
+
+def _without_noise(found: list[tuple[str, str]], named: list[tuple[int, ...]], marks: list[bool]) -> list[tuple[str, str]]:
+    """The blocks outside of elements named like noise, but for elements that hold the article itself."""
+    if not marks:
+        return found
+    sizes, total = [0] * len(marks), 0
+    for (_, text), around in zip(found, named):
+        total += len(text)
+        for k in around:
+            sizes[k] += len(text)
+    holding = {k for k, mark in enumerate(marks) if mark}
+    for k, n in enumerate(sizes):  # outer ones first
+        if 2 * n > total and k not in holding:
+            plain = sum(len(t) for (_, t), around in zip(found, named) if holding.issuperset(around))
+            if plain <= (1 - NEARLY_ALL) * n:
+                holding.add(k)
+    return [b for b, around in zip(found, named) if holding.issuperset(around)]
 
 
 def _credits(found: list[tuple[str, str]]) -> dict[str, int]:
