@@ -4,9 +4,10 @@
 or more key characters with a digit.  A convolutional network reads each candidate with
 the characters around it and gives the probability that it is a secret.
 
-The network learns from labelled findings: candidates of the corpus, labelled by whether a
-known format covers them (a bounded sample, chosen by hash), and generated strings in the
-shapes of common keys and of harmless identifiers.  Part of the findings is held back to
+The network learns from labelled findings: candidates of the corpus (a bounded sample, chosen
+by hash), and generated strings in the shapes of common keys and of harmless identifiers.  A
+candidate is a secret if a known format covers it, and harmless if it is made of numbers and
+plain words.  All others teach nothing, as they may be keys of another format.  Part of the findings is held back to
 calibrate the probabilities, and to set the threshold: the highest one that still finds
 ``RECALL`` of the secrets held back.
 
@@ -38,6 +39,8 @@ FORMATS = [
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 ]
 _RUN, _DIGIT = re.compile(r"[A-Za-z0-9+/_=-]{16,}"), re.compile(r"[0-9]")
+# Parts of a path or name: a word with a short number at most, or a number.
+_PARTS, _PLAIN = re.compile(r"[+/_=-]+"), re.compile(r"(?:[A-Z]?[a-z]{0,11}|[A-Z]{1,11})[0-9]{0,4}|[0-9]{1,20}")
 # Every text with a span or a candidate has one of these.
 HINT = r"[0-9]|AKIA|[a-f]{24}|(?i:password|passwd|secret|token|api_?key)"
 
@@ -56,8 +59,13 @@ def windows(text: str, start: int, end: int) -> list[str]:
     """A candidate in windows of one size: context, up to ``INSIDE`` of its characters, context."""
     before = text[max(0, start - AROUND):start].rjust(AROUND, "\0")
     after = text[end:end + AROUND].ljust(AROUND, "\0")
-    return [before + text[k:min(end, k + INSIDE)].ljust(INSIDE, "\0") + after
-            for k in range(start, max(start + 1, end - INSIDE // 2), INSIDE)]
+    starts = [*range(start, end - INSIDE, INSIDE), max(start, end - INSIDE)]  # the last one ends with the candidate
+    return [before + text[k:min(end, k + INSIDE)].ljust(INSIDE, "\0") + after for k in starts]
+
+
+def harmless(run: str) -> bool:
+    """Whether a candidate is made of numbers and plain words only, so that no part of it can be a random key."""
+    return all(_PLAIN.fullmatch(part) for part in _PARTS.split(run))
 
 
 def _codes(rows: list[str]) -> np.ndarray:
@@ -162,9 +170,11 @@ def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = t.as_py()
             spans = known(text)
             for a, b in candidates(text):
-                found = windows(text, a, b)
-                rows += found
-                labels += [any(s < b and a < e for s, _, e in spans)] * len(found)
+                secret = any(s < b and a < e for s, _, e in spans)
+                if secret or harmless(text[a:b]):  # others may be keys of another format
+                    found = windows(text, a, b)
+                    rows += found
+                    labels += [secret] * len(found)
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.string()), pa.array(labels, pa.bool_())], names=["row", "label"])
 
 
