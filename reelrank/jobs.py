@@ -1,18 +1,18 @@
 """Runnable jobs: each takes a SparkSession and the folder of input tables.
 
 These are the batch entry points a scheduler or ``spark-submit`` wrapper
-calls.  Each returns the job's result as a DataFrame; jobs that write state
-(new table versions, models, streaming progress) keep it in a fresh folder
-under the session's ``spark.checkpoint.dir``.
+calls.  Each returns the job's result as a DataFrame.  Jobs that change ratings,
+users or models find the state of their last run (see ``session.state_folder``);
+jobs that only write results use a fresh folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import als, lookups, scoring, search, tuning, updates
+from reelrank.operators import als, lookups, ranking, scoring, search, tuning, updates
 from reelrank.plans import engine, serving, writes
-from reelrank.session import apply_recommended_conf, require_checkpoint_dir, work_folder
+from reelrank.session import apply_recommended_conf, require_checkpoint_dir, state_folder, work_folder
 from reelrank.sources import landing
 from reelrank.sources import tables as readers
 from reelrank.sources.tables import Tables
@@ -166,6 +166,11 @@ def answer_requests(spark: SparkSession, folder: str) -> DataFrame:
     return serving.publish_answers(_tables(spark, folder), work_folder(spark, "answers"))
 
 
+def replay_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all logged traffic on one state: sign-ups, then rating submissions, then read requests."""
+    return serving.replay_requests(_tables(spark, folder), state_folder(spark, folder, "replay"))
+
+
 def search_titles(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_titles(_tables(spark, folder))
 
@@ -198,12 +203,12 @@ def rating_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def submit_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the whole submission log once and publish the new submitted-ratings table."""
-    return writes.submit_ratings(_tables(spark, folder), work_folder(spark, "submit-ratings"))
+    return writes.submit_ratings(_tables(spark, folder), state_folder(spark, folder, "ratings"))
 
 
 def register_users(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the whole sign-up log once and publish the grown registry."""
-    return writes.register_users(_tables(spark, folder), work_folder(spark, "register-users"))
+    return writes.register_users(_tables(spark, folder), state_folder(spark, folder, "sign-ups"))
 
 
 def overwrite_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,6 +247,10 @@ def validate_model(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.validate_model(_tables(spark, folder))
 
 
+def validate_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.validate_ranking(_tables(spark, folder))
+
+
 def train_als(spark: SparkSession, folder: str) -> DataFrame:
     return als.train_als(_tables(spark, folder))
 
@@ -274,7 +283,7 @@ def load_or_train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.land_dataset(_tables(spark, folder), work_folder(spark, "landed"))
+    return landing.land_dataset(_tables(spark, folder), state_folder(spark, folder, "landed"))
 
 
 def seed_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,14 +292,14 @@ def seed_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_engine(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    root = work_folder(spark, "engine")
+    root = state_folder(spark, folder, "start-engine")
     engine.seed_model(t, root)
     return engine.start_engine(t, root)
 
 
 def refresh_model(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    root = work_folder(spark, "engine")
+    root = state_folder(spark, folder, "refresh-model")
     engine.seed_model(t, root)
     return engine.refresh_model(t, root)
 
@@ -298,7 +307,7 @@ def refresh_model(spark: SparkSession, folder: str) -> DataFrame:
 def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled refresh (the next would start 600 s after this one finishes)."""
     t = _tables(spark, folder)
-    root = work_folder(spark, "engine")
+    root = state_folder(spark, folder, "scheduled-refresh")
     engine.seed_model(t, root)
     return engine.scheduled_refresh(t, root, runs=1)
 
@@ -315,11 +324,18 @@ def train_and_recommend(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- streaming
 
 def stream_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return streaming.stream_ratings(_tables(spark, folder), work_folder(spark, "rating-stream"))
+    return streaming.stream_ratings(_tables(spark, folder), state_folder(spark, folder, "rating-stream"))
+
+
+def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the submission stream and retrain after every change of the submitted ratings."""
+    t, root = _tables(spark, folder), state_folder(spark, folder, "stream-refresh")
+    engine.seed_model(t, root)
+    return streaming.stream_refresh(t, root)
 
 
 def stream_signups(spark: SparkSession, folder: str) -> DataFrame:
-    return streaming.stream_signups(_tables(spark, folder), work_folder(spark, "signup-stream"))
+    return streaming.stream_signups(_tables(spark, folder), state_folder(spark, folder, "signup-stream"))
 
 
 def stream_answers(spark: SparkSession, folder: str) -> DataFrame:

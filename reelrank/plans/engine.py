@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 
 from reelrank.functions.ratings import in_rating_range
 from reelrank.operators import als, scoring, tuning
-from reelrank.plans.writes import current_submitted, submitted_ratings_table
+from reelrank.plans import writes
 from reelrank.sources import landing
 from reelrank.sources.models import ModelStore
+from reelrank.sources.state import SharedState
 from reelrank.sources.tables import Tables
 
 DEFAULT_PARAMS = {"rank": als.DEFAULT_RANK, "max_iter": als.DEFAULT_MAX_ITER,
@@ -34,22 +35,20 @@ START_RESULT = T.StructType([
 ])
 
 
-def training_rows(t: Tables, root: str | None = None) -> DataFrame:
-    """Usable base ratings plus the latest published submitted ratings."""
+def training_rows(t: Tables, root: str | None = None, at: int | None = None) -> DataFrame:
+    """Usable base ratings plus the submitted ratings, as they stand or stood at a snapshot."""
     base = t.ratings.select("user_id", "movie_id", "rating")
-    if root is not None:
-        submitted = current_submitted(t, submitted_ratings_table(t.spark, root))
-    else:
-        submitted = t.new_ratings
+    submitted = t.new_ratings if root is None else writes.submitted_ratings(t, root, at)
     rows = base.unionByName(submitted.select("user_id", "movie_id", "rating"))
     return rows.where(in_rating_range(F.col("rating")))
 
 
 def train_and_save(t: Tables, root: str, params: dict | None = None) -> ModelStore:
     params = params or DEFAULT_PARAMS
-    model = als.fit_als(training_rows(t, root), params["rank"], params["max_iter"], params["reg_param"])
+    latest = SharedState(t.spark, root).snapshot(writes.RATINGS)
+    model = als.fit_als(training_rows(t, root, latest), params["rank"], params["max_iter"], params["reg_param"])
     store = ModelStore(t.spark, root)
-    store.save(model.userFactors, model.itemFactors, params["rank"], params["max_iter"], params["reg_param"])
+    store.save(model.userFactors, model.itemFactors, params["rank"], params["max_iter"], params["reg_param"], latest)
     return store
 
 
@@ -117,6 +116,20 @@ def refresh_model(t: Tables, root: str) -> DataFrame:
     return store.load().rows()
 
 
+def refresh_if_due(t: Tables, root: str, every: int = 1) -> bool:
+    """Retrain once the submitted ratings have changed ``every`` times since the current model was trained.
+
+    What a model was trained on is saved with it, so a stop between a change and the refresh
+    neither loses the change nor counts it twice.
+    """
+    store = ModelStore(t.spark, root)
+    seen = store.load().ratings_snapshot if store.exists() else 0
+    due = SharedState(t.spark, root).changes(writes.RATINGS, after=seen) >= every
+    if due:
+        refresh_model(t, root)
+    return due
+
+
 def scheduled_refresh(t: Tables, root: str, runs: int = 1,
                       delay_seconds: float = REFRESH_DELAY_SECONDS, sleep=time.sleep) -> DataFrame:
     """Run ``refresh_model`` ``runs`` times, waiting ``delay_seconds`` after each run finishes.

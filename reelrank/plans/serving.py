@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
 from reelrank.operators import lookups, scoring, search
+from reelrank.plans import writes
 from reelrank.session import cut_lineage
 from reelrank.sources.tables import Tables
 from reelrank.sources.versioned import VersionedTable
@@ -293,15 +294,38 @@ def publish_answers(t: Tables, root: str, user_factors: DataFrame | None = None,
     return table.read(version)
 
 
+def replay_requests(t: Tables, root: str) -> DataFrame:
+    """Apply all sign-ups, then all rating submissions, then answer all read requests, on one state.
+
+    Each log sees what the earlier ones wrote: who has just signed up can rate, and histories
+    show the new ratings.  Recommendations and predictions follow the given ratings and the
+    saved model until the next refresh.  Returns ``log`` (signup, rating or read), ``id``,
+    ``status`` and, for reads, the JSON ``body``.
+    """
+    signups = writes.register_users(t, root)
+    submissions = writes.submit_ratings(t, root)
+    now = t.with_tables(registry=writes.registry(t, root))
+    answers = answer_request_table(now, t.api_requests, submitted=writes.submitted_ratings(t, root))
+    applied = [rows.select(F.lit(log).alias("log"), F.col("seq").alias("id"), "status", _null("string").alias("body"))
+               for log, rows in (("signup", signups), ("rating", submissions))]
+    reads = answers.select(F.lit("read").alias("log"), F.col("request_id").alias("id"), "status", "body")
+    return applied[0].unionByName(applied[1]).unionByName(reads)
+
+
 def answer_request_table(t: Tables, requests: DataFrame, user_factors: DataFrame | None = None,
-                         movie_factors: DataFrame | None = None) -> DataFrame:
-    """Answers for an arbitrary table of read requests (used by the batch and streaming jobs)."""
-    view = _RequestView(t, requests)
+                         movie_factors: DataFrame | None = None, submitted: DataFrame | None = None) -> DataFrame:
+    """Answers for an arbitrary table of read requests (used by the batch and streaming jobs).
+
+    Histories show the ``submitted`` ratings if given, else those of the tables.  All other
+    answers follow the tables, which the model was trained on.
+    """
+    view = t.with_tables(api_requests=requests)
     top = _bodies(recommend_by_name(view, user_factors, movie_factors),
                   ["rank", "movie_id", "title", "prediction"])
     predict = _bodies(predict_by_name(view, user_factors, movie_factors),
                       ["movie_id", "source", "title", "value"], order=None)
-    history = _bodies(user_history(view), ["movie_id", "title", "rating"], order=None)
+    current = view if submitted is None else view.with_tables(new_ratings=submitted)
+    history = _bodies(user_history(current), ["movie_id", "title", "rating"], order=None)
     hits = search.search_titles(view).withColumn("status", F.lit("ok")) \
         .withColumn("release_date", F.date_format("release_date", "yyyy-MM-dd"))
     search_bodies = _bodies(hits, ["rank", "tmdb_id", "original_title", "release_date"])
@@ -315,16 +339,3 @@ def answer_request_table(t: Tables, requests: DataFrame, user_factors: DataFrame
         "request_id", "route", F.coalesce("status", F.lit("unknown_route")).alias("status"),
         F.coalesce("body", F.lit("[]")).alias("body"))
 
-
-class _RequestView(Tables):
-    """The tables of ``t`` with ``api_requests`` replaced by a given request table."""
-
-    def __init__(self, t: Tables, requests: DataFrame):
-        super().__init__(t.spark, t.folder)
-        self._base = t
-        self._requests = requests
-
-    def read(self, name: str) -> DataFrame:
-        if name == "api_requests":
-            return self._requests
-        return self._base.read(name)

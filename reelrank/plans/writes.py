@@ -1,89 +1,155 @@
-"""Whole write jobs: apply a batch of submissions or sign-ups and publish the result.
+"""Whole write jobs: apply a batch of submissions or sign-ups to the shared state.
 
-Each job computes its outcomes, writes the new table and the outcomes as the
-next version of a versioned table, and only then commits the version, so
-readers switch from the old table to the new one at once.  The returned
-DataFrames read the committed version back, so they never recompute the job.
+Each job computes its outcomes and publishes them together with the table that they
+change, so readers switch from the old state to the new one at once.  A request that was
+applied before is not applied again: its first outcome is returned.
+
+What a batch costs follows the batch.  Submitted ratings are cut into buckets by user and
+outcomes into ranges of ``seq``; a batch reads and writes only those that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators import updates
 from reelrank.session import cut_lineage
+from reelrank.sources.state import BUCKET, SharedState
 from reelrank.sources.tables import Tables
 from reelrank.sources.versioned import VersionedTable
 
-OUTCOME = ("seq", "status", "user_id", "movie_id", "rating_value")
+RATINGS, SUBMISSIONS, REGISTRY, SIGNUPS = "submitted_ratings", "submissions", "registry", "signups"
 
+# Submitted ratings with the submission each comes from (-1: there before the first) and the
+# first accepted submission of its pair (NO_FIRST: the pair was there before).
+RATING_ROWS = "user_id long, movie_id long, rating double, rated_at timestamp_ntz, seq long, first_seq long"
+SUBMISSION_ROWS = "seq long, status string, user_id long, movie_id long, rating_value double"
+SIGNUP_ROWS = "seq long, user_name string, status string, user_id long"
+REGISTRY_ROWS = "user_name string, user_id long"
+NO_FIRST = -(1 << 63)
 
-def submitted_ratings_table(spark, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root.rstrip('/')}/submitted_ratings")
+ROWS_PER_BUCKET = 200_000
+SEQ_RANGE = 1_000_000
 
 
-def registry_table(spark, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root.rstrip('/')}/registry")
+def _user_bucket(count: int) -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(count))
 
 
-def current_submitted(t: Tables, table: VersionedTable) -> DataFrame:
-    """The submitted ratings the next batch applies to: the latest version, else the given table."""
-    if table.exists():
-        return table.read(part="ratings")
-    return updates.stored_ratings(t.new_ratings)
+def _seq_bucket() -> Column:
+    return F.floor(F.col("seq") / SEQ_RANGE)
 
 
-def submit_ratings(t: Tables, root: str, requests: DataFrame | None = None) -> DataFrame:
-    """Validate, resolve and upsert a batch of rating submissions; publish the new table.
+def _buckets_of(rows: DataFrame, bucket: Column) -> list[int]:
+    return [r[0] for r in rows.select(bucket.alias(BUCKET)).distinct().collect()]
+
+
+def submitted_ratings(t: Tables, root: str, at: int | None = None) -> DataFrame:
+    """``user_id, movie_id, rating, rated_at, seq`` of the submitted ratings as they stand.
+
+    Before the first accepted submission these are the given ones.
+    """
+    state = SharedState(t.spark, root)
+    if not state.snapshot(RATINGS):
+        return updates.stored_ratings(t.new_ratings)
+    return state.read(RATINGS, RATING_ROWS, at).drop("first_seq")
 
-    Returns one outcome per distinct submission:
-    ``seq, status, user_id, movie_id, rating_value``.  Only accepted
-    submissions (catalog movies, known users, valid ratings) reach the table.
 
-    Over several batches, a pair keeps the rating with the highest ``seq``, and a
-    submission delivered again is not applied again: its first outcome is returned.
+def registry(t: Tables, root: str) -> DataFrame:
+    """``user_name, user_id`` of all users as they stand."""
+    state = SharedState(t.spark, root)
+    return state.read(REGISTRY, REGISTRY_ROWS) if state.snapshot(REGISTRY) else t.registry
+
+
+def _split_known(state: SharedState, table: str, rows: str, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Logged outcomes in the ranges of the requests, those of the requests, and the requests without one."""
+    requests = updates.distinct_requests(requests.where("seq IS NOT NULL"))
+    log = state.read(table, rows, buckets=_buckets_of(requests, _seq_bucket()))
+    known = cut_lineage(log.join(requests.select("seq"), "seq", "left_semi"))
+    return log, known, requests.join(known.select("seq"), "seq", "left_anti")
+
+
+def submit_ratings(t: Tables, root: str, requests: DataFrame | None = None, settle: bool = False,
+                   note: str = "submit_ratings") -> DataFrame:
+    """Validate, resolve and upsert a batch of rating submissions; publish ratings and outcomes.
+
+    Returns one outcome per distinct submission:
+    ``seq, status, user_id, movie_id, rating_value``.  Only accepted submissions (catalog
+    movies, known users, valid ratings) reach the table.  Users are looked up among all that
+    have signed up by now.
+
+    Over several batches, a pair keeps the rating with the highest ``seq``.  An outcome says
+    what was true when the batch was applied.  With ``settle``, outcomes are instead those of
+    applying all submissions in the order of ``seq``: where one arrives late, it becomes the
+    ``added`` one of its pair, and the outcome recorded before is put right.
     """
-    table = submitted_ratings_table(t.spark, root)
-    stored = current_submitted(t, table)
-    requests = t.rating_requests if requests is None else requests
-    known = None
-    if table.exists():
-        log = table.read_all("outcomes", table.read(part="outcomes").schema).select(*OUTCOME)
-        known = cut_lineage(log.join(requests.select("seq").distinct(), "seq", "left_semi"))
-        requests = requests.join(known.select("seq"), "seq", "left_anti")
-    # Both parts of the version derive from the outcomes: compute them once for this write.
-    outcomes = updates.submission_outcomes(t, requests, stored).persist()
-    try:
-        merged = updates.merge_latest(stored, outcomes)
-        version = table.write_parts({"outcomes": outcomes, "ratings": merged}, note="submit_ratings")
-    finally:
-        outcomes.unpersist()
-    new = table.read(version, "outcomes").select(*OUTCOME)
-    return new if known is None else known.unionByName(new)
-
-
-def register_users(t: Tables, root: str, requests: DataFrame | None = None) -> DataFrame:
-    """Register a batch of sign-ups and publish the registry with the added users.
+    state = SharedState(t.spark, root)
+    _, known, fresh = _split_known(state, SUBMISSIONS, SUBMISSION_ROWS, t.rating_requests if requests is None else requests)
+    users = t.with_tables(registry=registry(t, root))
+    nothing = t.new_ratings.limit(0)
+    outcomes = cut_lineage(updates.submission_outcomes(users, fresh, nothing))
+    accepted = outcomes.where(F.col("status").isin(*updates.ACCEPTED))
+
+    count = state.bucket_count(RATINGS)
+    if count is None:
+        given = updates.stored_ratings(t.new_ratings).withColumn("first_seq", F.lit(NO_FIRST))
+        count, start = 1 + given.count() // ROWS_PER_BUCKET, True
+    else:
+        given = state.read(RATINGS, RATING_ROWS, buckets=_buckets_of(accepted, _user_bucket(count)))
+        start = False
+    pairs = given.groupBy(*updates.PAIR).agg(F.min("first_seq").alias("held_first"))
+    firsts = accepted.groupBy(*updates.PAIR).agg(F.min("seq").alias("new_first")).join(pairs, updates.PAIR, "left")
+    firsts = cut_lineage(firsts)
+    held = F.col("held_first")
+    is_first = (F.col("seq") == F.col("new_first")) & (held.isNull() | (F.lit(settle) & (F.col("seq") < held)))
+    judged = accepted.join(firsts, updates.PAIR).withColumn("status", F.when(is_first, "added").otherwise("updated"))
+    columns = ["seq", "status", *updates.PAIR, "rating_value"]
+    new = judged.select(*columns).unionByName(
+        outcomes.where(~F.col("status").isin(*updates.ACCEPTED)).select(*columns))
+
+    tables = {}
+    if not accepted.isEmpty():
+        merged = updates.merge_latest(given.drop("first_seq"), outcomes).join(firsts, updates.PAIR, "left").join(
+            pairs.withColumnRenamed("held_first", "kept_first"), updates.PAIR, "left")
+        tables[RATINGS] = merged.select(*updates.PAIR, "rating", "rated_at", "seq", F.least("kept_first", "new_first")
+                                        .alias("first_seq"), _user_bucket(count).alias(BUCKET))
+    late = firsts.where(F.lit(settle) & (F.col("new_first") < held) & (held != NO_FIRST)).select(held.alias("seq"))
+    ranges = _buckets_of(late, _seq_bucket())
+    log = state.read(SUBMISSIONS, SUBMISSION_ROWS, buckets=_buckets_of(outcomes, _seq_bucket()) + ranges)
+    put_right = log.join(late.withColumn("late", F.lit(True)), "seq", "left").withColumn(
+        "status", F.when(F.col("late"), "updated").otherwise(F.col("status"))).select(*columns)
+    if not outcomes.isEmpty():
+        tables[SUBMISSIONS] = put_right.unionByName(new).withColumn(BUCKET, _seq_bucket())
+    state.publish(tables, note, {RATINGS: count} if start else None)
+    return known.select(*columns).unionByName(new)
+
+
+def register_users(t: Tables, root: str, requests: DataFrame | None = None, note: str = "register_users") -> DataFrame:
+    """Register a batch of sign-ups; publish the grown registry and the outcomes.
 
     Returns ``seq, user_name, status, user_id`` per distinct request.
     """
-    table = registry_table(t.spark, root)
-    registry = table.read(part="registry") if table.exists() else t.registry
-    first_id = _first_free_id(t, registry)
-    outcomes = updates.signup_outcomes(t, requests, registry, first_id).persist()
-    try:
-        version = table.write_parts(
-            {"outcomes": outcomes, "registry": updates.registry_with(registry, outcomes)}, note="register_users")
-    finally:
-        outcomes.unpersist()
-    return table.read(version, "outcomes").select("seq", "user_name", "status", "user_id")
-
-
-def _first_free_id(t: Tables, registry: DataFrame) -> int:
-    ids = (registry.select("user_id").unionByName(t.ratings.select("user_id"))
-           .unionByName(t.new_ratings.select("user_id")))
+    state = SharedState(t.spark, root)
+    log, known, fresh = _split_known(state, SIGNUPS, SIGNUP_ROWS, t.signups if requests is None else requests)
+    users = registry(t, root)
+    # The first user added here has an id above all others, so later batches look at the registry alone.
+    rated = [] if state.snapshot(REGISTRY) else [t.ratings, t.new_ratings]
+    outcomes = cut_lineage(updates.signup_outcomes(t, fresh, users, _first_free_id(users, *rated)))
+    tables = {}
+    if not outcomes.isEmpty():
+        tables[SIGNUPS] = log.unionByName(outcomes).withColumn(BUCKET, _seq_bucket())
+    if not outcomes.where("status = 'added'").isEmpty():
+        tables[REGISTRY] = updates.registry_with(users, outcomes)
+    state.publish(tables, note)
+    return known.unionByName(outcomes)
+
+
+def _first_free_id(*tables: DataFrame) -> int:
+    ids = functools.reduce(DataFrame.unionByName, [x.select("user_id") for x in tables])
     return ids.agg(F.coalesce(F.max("user_id"), F.lit(0)) + 1).first()[0]
 
 

@@ -8,6 +8,7 @@ checkpoint directory, writing jobs fail with a clear message instead.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -75,6 +76,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/reelrank/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def state_folder(spark: SparkSession, tables: str, job: str) -> str:
+    """The lasting folder in which a job finds what earlier runs on the same tables left.
+
+    ``spark.reelrank.state`` names one state for all jobs, so that each sees what the others
+    wrote.  Where it is unset, each job has a state of its own beside the checkpoints.
+    """
+    shared = spark.conf.get("spark.reelrank.state", None)
+    if shared:
+        require_checkpoint_dir(spark)
+        return shared.rstrip("/")
+    # Spark adds a folder per application to the checkpoint folder that was named.
+    inner = require_checkpoint_dir(spark).rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or inner.rpartition("/")[0]
+    of_tables = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:12]
+    return f"{named.rstrip('/')}/reelrank/state/{of_tables}/{job}"
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return the truncated plan."""
     require_checkpoint_dir(df.sparkSession)

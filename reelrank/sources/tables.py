@@ -28,12 +28,25 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(self.path(name))
 
+    def with_tables(self, **tables: DataFrame) -> Tables:
+        """The same tables, with the given ones in place of those of that name."""
+        return _Replaced(self, tables)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.INPUT_TABLES:
             return self.read(name)
         raise AttributeError(name)
 
 
+class _Replaced(Tables):
+    def __init__(self, base: Tables, tables: dict[str, DataFrame]):
+        super().__init__(base.spark, base.folder)
+        self._base, self._tables = base, tables
+
+    def read(self, name: str) -> DataFrame:
+        return self._tables[name] if name in self._tables else self._base.read(name)
+
+
 def read_ratings(t: Tables) -> DataFrame:
     """Base ratings, every stored row, with the epoch turned into a wall-clock timestamp."""
     r = t.ratings

@@ -45,6 +45,6 @@ def test_second_batch_keeps_higher_seq_and_first_outcomes(spark, small_dir):
     late = sent.withColumn("seq", F.lit(-5).cast("bigint")).withColumn("rating", F.lit("0.5"))
     second = {r.seq: r.status for r in writes.submit_ratings(t, root, late.unionByName(sent)).collect()}
     assert second == {-5: "updated", chosen.seq: "added"}
-    held = writes.submitted_ratings_table(spark, root).read(part="ratings").where(
+    held = writes.submitted_ratings(t, root).where(
         (F.col("user_id") == chosen.user_id) & (F.col("movie_id") == chosen.movie_id)).collect()
     assert [(r.rating, r.seq) for r in held] == [(chosen.rating_value, chosen.seq)]
