@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LEVELS = 24
+_LEVELS = 16
 
 
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -21,16 +21,17 @@ def row_key(doc: str, text: str) -> Column:
 
 
 def prefix_sums(values: Column) -> Column:
-    """Running totals of an array of up to 2 ** 24 numbers.
+    """Running totals of an array of any length.
 
-    Each level adds the total of as many elements before as are already summed up, so
-    the work is n log n.
+    Each level adds the totals of three times as many elements before as are already summed
+    up, so the work is n log n.
     """
     def add(step: int) -> Callable[[Column], Column]:
+        before = lambda a, i, k: F.coalesce(F.get(a, (i - F.lit(k * step)).cast("int")), F.lit(0))
         return lambda a: F.when(F.size(a) > step, F.transform(
-            a, lambda x, i: x + F.coalesce(F.get(a, i - step), F.lit(0)))).otherwise(a)
+            a, lambda x, i: x + before(a, i, 1) + before(a, i, 2) + before(a, i, 3))).otherwise(a)
 
     out = values
     for level in range(_LEVELS):
-        out = once(out, add(1 << level))
+        out = once(out, add(4 ** level))
     return out

@@ -6,6 +6,10 @@ lines), and ``judge`` rejects a document that keeps too little text without
 them.  ``strip_repeated_lines`` takes those lines out of the texts, and ``keep_good``
 does both.
 
+Short lines such as closing braces and headings stand in many documents by nature.  So
+lines count as boilerplate only where they stand together with ten words or more: blank
+lines aside, nothing else may lie between them.  Any others stay where they are.
+
 Copies of one document share every line, which says nothing about boilerplate.  So a
 line counts once for all documents that are near copies of each other as a whole, and is
 repeated if enough different documents are left.  Copied articles are left to the
@@ -34,7 +38,12 @@ WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 
 LINE_LIMIT = 25
-"""A line in more different documents of a host than this is repeated."""
+LINE_SHARE = 1e-4
+"""A line is repeated in more different documents of a host than the limit, and than this share of them."""
+RUN_WORDS = 10
+"""Repeated lines go only where so many of their words stand together; single signs are no words here."""
+LED_ROWS = 1000
+"""A text that more others are compared with is sent to several tasks."""
 SKETCH = 128
 """Hashes in the sketch of a text."""
 LEADS = 32
@@ -138,20 +147,26 @@ def _near_copies(texts: DataFrame) -> DataFrame:
     """
     leads = texts.select("node", F.explode(F.slice("sketch", 1, LEADS)).alias("hash"))
     firsts = leads.groupBy("hash").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = leads.join(firsts, "hash").where("node <> first").select("node", "first").distinct()
-    other = texts.select(F.col("node").alias("first"), F.col("sketch").alias("other"))
+    pairs = cut_lineage(leads.join(firsts, "hash").where("node <> first").select("node", "first").distinct())
+    copies = (F.floor(F.count(F.lit(1)) / LED_ROWS) + 1).alias("copies")
+    hot = _small(pairs.groupBy("first").agg(copies).where("copies > 1"))
+    copies = F.coalesce("copies", F.lit(1))
+    pairs = pairs.join(hot, "first", "left").withColumn("part", F.pmod(F.xxhash64("node"), copies)).drop("copies")
+    other = texts.select(F.col("node").alias("first"), F.col("sketch").alias("other")).join(hot, "first", "left")
+    other = other.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1))).drop("copies")
 
     def shared(least: Column) -> Column:
         both = F.array_intersect(F.array_intersect("sketch", "other"), least)
         return F.size(both) >= NEAR * F.size(least)
 
     least = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
-    near = pairs.join(texts, "node").join(other, "first").where(once(least, shared))
+    near = pairs.join(texts, "node").join(other, ["first", "part"]).where(once(least, shared))
     return components(near.select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
 def _repeated(docs: DataFrame, doc: str, text: str, host: str, limit: int) -> tuple[DataFrame, DataFrame]:
     """The lines in more than ``limit`` documents of a host, where they stand, and those of them that are repeated."""
+    sizes = docs.groupBy(F.col(host).alias("_h")).agg((F.count(F.lit(1)) * LINE_SHARE).alias("least"))
     lines = _lines(docs, doc, text, host)
     same_line = F.col("_host").eqNullSafe(F.col("_h")) & (F.col("_line") == F.col("_l"))
     often = lines.groupBy(F.col("_host").alias("_h"), F.col("_line").alias("_l")).count().where(F.col("count") > limit)
@@ -163,7 +178,8 @@ def _repeated(docs: DataFrame, doc: str, text: str, host: str, limit: int) -> tu
     copies = _near_copies(cut_lineage(texts)).withColumnRenamed("node", "_text")
     places = hits.select("_host", "_line", "_text").distinct().join(copies, "_text", "left")
     found = (places.select("_host", "_line", F.coalesce("root", "_text").alias("_different")).distinct()
-             .groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("n_documents")).where(F.col("n_documents") > limit))
+             .groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("n_documents")).where(F.col("n_documents") > limit)
+             .join(_small(sizes), F.col("_host").eqNullSafe(F.col("_h"))).where("n_documents > least").drop("_h", "least"))
     return hits, cut_lineage(found)
 
 
@@ -174,14 +190,40 @@ def repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", hos
 
 
 def _stripped(docs: DataFrame, doc: str, text: str, host: str, limit: int) -> DataFrame:
-    """For each document with repeated lines: their hashes and characters, each line counted once."""
+    """For each document with repeated lines: their hashes."""
     hits, found = _repeated(docs, doc, text, host, limit)
     found = found.select(F.col("_host").alias("_h"), F.col("_line").alias("_l"))
     hit = hits.join(found, F.col("_host").eqNullSafe(F.col("_h")) & (F.col("_line") == F.col("_l")))
     # A set, so that a repeated row brings each of its lines once.
-    per_doc = hit.groupBy("_doc", "_text").agg(F.collect_set(F.struct("_line", "_length")).alias("_set"))
-    return per_doc.select("_doc", "_text", F.col("_set._line").alias("_repeated"),
-                          F.aggregate("_set", F.lit(0), lambda a, x: a + x["_length"]).alias("_out"))
+    return hit.groupBy("_doc", "_text").agg(F.collect_set("_line").alias("_repeated"))
+
+
+def _line_marks(text: Column, repeated: Column) -> Column:
+    """For each line, whether it goes: it is repeated and stands among enough words of repeated lines."""
+    def run(first: Column, end: Column) -> Column:
+        return F.array(F.struct(first.alias("first"), end.alias("end")))
+
+    def follow(s: Column, x: Column) -> Column:
+        """``s`` holds the first line and the words of the run that lasts, and the long runs before it."""
+        ended = F.when(s["words"] >= RUN_WORDS, F.concat(s["runs"], run(s["first"], x["i"]))).otherwise(s["runs"])
+        state = lambda first, n, runs: F.struct(first.alias("first"), n.alias("words"), runs.alias("runs"))
+        return (F.when(x["goes"], state(s["first"], s["words"] + x["words"], s["runs"]))
+                .when(x["blank"], s).otherwise(state(x["i"] + 1, F.lit(0), ended)))
+
+    def marks(lines: Column) -> Column:
+        start = F.lit(0).cast("int")
+        nothing = F.struct(start.alias("first"), start.alias("words"), F.slice(run(start, start), 1, 0).alias("runs"))
+        runs = F.aggregate(lines, nothing, follow, lambda s: F.when(
+            s["words"] >= RUN_WORDS, F.concat(s["runs"], run(s["first"], F.size(lines)))).otherwise(s["runs"]))
+        return once(runs, lambda rs: F.transform(lines, lambda x: x["goes"] & F.exists(
+            rs, lambda r: (r["first"] <= x["i"]) & (x["i"] < r["end"]))))
+
+    seen = F.transform(_bare_lines(text), lambda x: F.array_contains(repeated, F.xxhash64(x)))
+    lines = once(seen, lambda g: F.transform(F.split(text, "\n"), lambda x, i: F.struct(
+        i.alias("i"), F.coalesce(F.get(g, i), F.lit(False)).alias("goes"),
+        F.size(F.filter(words(x), lambda w: F.length(w) > 1)).alias("words"),
+        (F.btrim(x, F.lit(BLANKS)) == "").alias("blank"))))
+    return once(lines, marks)
 
 
 def _with_repeated(docs: DataFrame, found: DataFrame, doc: str, text_hash: Column) -> DataFrame:
@@ -199,18 +241,22 @@ def judge(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str =
 def _judged(docs: DataFrame, found: DataFrame, doc: str, text: str, min_left: float = MIN_LEFT) -> DataFrame:
     """The verdicts, with the hash of each text as ``_own``."""
     own = docs.select(doc, text, F.xxhash64(text).alias("_own"))
-    judged = _with_repeated(measure(own, text).drop(text), found, doc, F.col("_own"))
-    left = 1 - F.coalesce("_out", F.lit(0)) / F.greatest("word_chars", F.lit(1))
-    return (judged.withColumn("n_repeated_lines", F.greatest(F.size(F.coalesce("_repeated", F.array())), F.lit(0)))
+    marked = _with_repeated(own, found, doc, F.col("_own"))
+    chars = lambda marks: F.aggregate(F.transform(F.split(text, "\n"), lambda x, i: F.when(
+        F.get(marks, i), F.length(F.array_join(words(x), ""))).otherwise(0)), F.lit(0), lambda a, x: a + x)
+    out = once(_line_marks(F.col(text), F.col("_repeated")), lambda marks: F.struct(
+        F.size(F.filter(marks, lambda m: m)).alias("lines"), chars(marks).alias("chars")))
+    judged = measure(marked.withColumn("_out", F.when(F.col("_repeated").isNotNull(), out)).drop("_repeated"), text)
+    left = 1 - F.coalesce("_out.chars", F.lit(0)) / F.greatest("word_chars", F.lit(1))
+    return (judged.withColumn("n_repeated_lines", F.coalesce("_out.lines", F.lit(0)))
             .withColumn("left_share", left).withColumn("kept", ~F.col("base_failed") & (left >= min_left))
-            .drop("_repeated", "_out"))
+            .drop("_out", text))
 
 
 def _without(docs: DataFrame, found: DataFrame, doc: str, text: str) -> DataFrame:
     marked = _with_repeated(docs, found, doc, F.xxhash64(text))
-    bare = _bare_lines(F.col(text))
-    rest = once(bare, lambda b: F.filter(F.split(F.col(text), "\n"),
-                                          lambda x, i: ~F.array_contains("_repeated", F.xxhash64(F.get(b, i)))))
+    rest = once(_line_marks(F.col(text), F.col("_repeated")), lambda marks: F.filter(
+        F.split(text, "\n"), lambda x, i: ~F.get(marks, i)))
     stripped = F.when(F.col("_repeated").isNull(), F.col(text)).otherwise(F.array_join(rest, "\n"))
     return marked.withColumn(text, stripped).select(*docs.columns)
 

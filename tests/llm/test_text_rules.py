@@ -52,6 +52,21 @@ def test_long_passages_in_different_documents_are_repeated(spark):
     assert not any(passage in r.text for r in line_quality.strip_repeated_lines(docs).collect())
 
 
+def test_ordinary_lines_stay(spark):
+    # Made-up source files: braces, returns and headings are shared by all of them.
+    def source(i):
+        body, result = (prose(30, n).replace("\n", " ") for n in (i, 100 + i))
+        return "\n".join(["Introduction", "", f"int f{i}(int x)", "{", f"    {body}", "    return 0;", "}", "", "int main()",
+                          "{", f"    return {result};", "    }", "}", "return 0;", "}"])
+
+    files = [source(i) for i in range(60)]
+    kept = lambda texts: {r.doc_id: r.text for r in line_quality.keep_good(documents(spark, texts, sources=("h",))).collect()}
+    assert kept(files) == dict(enumerate(files))
+    notice = "This file is part of the tools.\n\nSee the file named COPYING for terms."
+    own = [f"{text}\n{prose(9, 200 + i).split()}\n" for i, text in enumerate(files)]
+    assert kept([text + notice for text in own]) == dict(enumerate(own))
+
+
 def test_stubs_go_where_they_are_half_of_the_pages(spark):
     menu = "Home news sport weather contact about us and all the other pages of this host"
     notice = prose(70, 888).replace("\n", " ")  # longer than any line of the pages
