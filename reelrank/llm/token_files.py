@@ -27,11 +27,11 @@ import json
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,17 +40,17 @@ from reelrank.session import cut_lineage
 
 BLOCK_IDS = 1 << 20
 CACHED_PIECES = 600_000
-LONGEST_KEPT = 64
+CACHED_IDS = 20_000_000
+PIECES_IN_ROW = 50
 BROADCAST_BLOCKS = 1_000_000
 TEXTS_AT_ONCE = 512
 
 # A byte-level tokenizer cuts before a space that a word or sign follows.
 SPACE_CUTS = re.compile(r"(?= \S)")
-SPACE_RUN = re.compile(r" (?:\s|$)")
-LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
-# Places inside a word where a byte-level tokenizer always cuts: from a letter to a
-# sign or a line end, and from a single line end to a letter.
-WORD_CUTS = re.compile(rf"(?<=[{LETTER}])(?=[!-&(-/:-@\[-`{{-~\n])|(?<=\S\n)(?=[{LETTER}])")
+# A space before another blank or the end of the text, or the sign that marks cuts.
+ODD_SPACE = (r" (?:[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)"
+             r"|\x00")
+SPACE_BYTE = "\u0120"  # how byte-level vocabularies write a space
 
 
 class Boundaries:
@@ -105,53 +105,73 @@ class Boundaries:
 class Encoder:
     """Encodes texts with a tokenizer, each distinct piece of text once.
 
-    A byte-level tokenizer never joins characters across certain places, so a text can
-    be cut there and its pieces' ids kept.
+    A byte-level tokenizer never joins characters across certain places, so a text can be
+    cut there and its pieces' ids kept.  New pieces are encoded many in a row: as each holds
+    one space, its first character, a token that starts with a space starts a piece.
     """
 
     def __init__(self, definition: str, id_bytes: int):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        self.tokenizer, self.dtype = Tokenizer.from_str(definition), "H" if id_bytes == 2 else "I"
+        self.tokenizer, self.dtype = Tokenizer.from_str(definition), "<u2" if id_bytes == 2 else "<u4"
         d = json.loads(definition)
-        pre = d.get("pre_tokenizer") or {}
+        pre, added = d.get("pre_tokenizer") or {}, d.get("added_tokens", [])
         self.cuts = (pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True)
-                     and not d.get("normalizer") and not any(" " in t["content"] or t["lstrip"] or t["rstrip"]
-                                                             for t in d.get("added_tokens", [])))
-        self.whole = re.compile("|".join(re.escape(t["content"]) for t in d.get("added_tokens", [])) or r"(?!)")
-        self.known: dict[str, bytes] = {}
-
-    def _pieces(self, text: str) -> list[str]:
+                     and not d.get("normalizer") and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in added))
+        vocabulary = d["model"]["vocab"] if self.cuts else {}
+        self.leads = np.zeros(max([0, *vocabulary.values(), *(t["id"] for t in added)]) + 1, bool)
+        self.leads[[i for token, i in vocabulary.items() if token.startswith(SPACE_BYTE)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # place of each piece in ``ends``
+        self.pool, self.ends = np.zeros(0, self.dtype), np.zeros(1, np.int64)
+
+    def _pieces(self, texts: pa.Array) -> pa.Array:
+        """The pieces of each text, as lists."""
         if not self.cuts:
-            return [text]
-        if "\0" in text or SPACE_RUN.search(text):
-            return SPACE_CUTS.split(text)
-        return text.replace(" ", "\0 ").split("\0")  # the same cuts, faster
+            return pa.array([[t] for t in texts.to_pylist()], pa.list_(pa.string()))
+        if pc.any(pc.match_substring_regex(texts, ODD_SPACE)).as_py():
+            return pa.array([SPACE_CUTS.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        return pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")  # the same cuts, faster
+
+    def _encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> None:
-        ids = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self.known.update(zip(pieces, (array(self.dtype, e.ids).tobytes() for e in ids)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self._pieces(t) for t in texts]
-        if len(self.known) > CACHED_PIECES:
-            # The pieces met first are the frequent ones.
-            self.known = dict(itertools.islice(self.known.items(), CACHED_PIECES // 2))
-        new = list(set().union(*cut).difference(self.known))
-        if self.cuts:
-            parts = [[p] if self.whole.search(p) else WORD_CUTS.split(p) for p in new]
-            fresh = list(set().union(*parts).difference(self.known))
-            self._learn(fresh)
-            self.known.update(zip(new, [b"".join(map(self.known.__getitem__, p)) for p in parts]))
-        else:
-            fresh = new
-            self._learn(new)
-        out = [b"".join(map(self.known.__getitem__, p)) for p in cut]
-        for piece in {*new, *fresh}:
-            if len(piece) > LONGEST_KEPT:
-                del self.known[piece]
-        return out
+        in_row = [p for p in pieces if p.rfind(" ") == 0] if self.cuts else []
+        rows = self._encode_all(["".join(in_row[k:k + PIECES_IN_ROW]) for k in range(0, len(in_row), PIECES_IN_ROW)])
+        ids = np.concatenate([self.pool[:0], *rows])
+        starts = np.flatnonzero(self.leads[ids]) if in_row else np.zeros(0, np.int64)
+        if len(starts) != len(in_row):
+            raise ValueError("the tokenizer joins text across spaces")
+        alone = [p for p in pieces if p.rfind(" ") != 0] if self.cuts else pieces
+        single = self._encode_all(alone)
+        sizes = np.concatenate([np.diff(np.append(starts, len(ids))), np.fromiter(map(len, single), np.int64, len(single))])
+        self.known.update(zip(in_row + alone, range(len(self.ends) - 1, len(self.ends) - 1 + len(pieces))))
+        self.pool = np.concatenate([self.pool, ids, *single])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text.  Each different piece is looked up once, and its ids are copied to its places."""
+        if len(self.known) > CACHED_PIECES or len(self.pool) > CACHED_IDS:
+            self._forget()
+        pieces = self._pieces(texts)
+        coded = pieces.flatten().dictionary_encode()
+        names = coded.dictionary.to_pylist()
+        place = np.fromiter(map(self.known.get, names, itertools.repeat(-1)), np.int64, len(names))
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            unknown = [names[i] for i in new.tolist()]
+            self._learn(unknown)
+            place[new] = list(map(self.known.__getitem__, unknown))
+        places = place[coded.indices.to_numpy()]
+        first, sizes = self.ends[places], self.ends[places + 1] - self.ends[places]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.pool[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)]
+        bounds = ends[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 @functools.lru_cache(maxsize=1)
@@ -178,7 +198,7 @@ def _encode(definition: str, end_id: int, id_bytes: int):
         for batch in batches:
             for k in range(0, len(batch), TEXTS_AT_ONCE):
                 some = batch.slice(k, TEXTS_AT_ONCE)
-                texts = encoder.encode(some.column("_text").fill_null("").to_pylist())
+                texts = encoder.encode(some.column("_text").fill_null(""))
                 for doc, text in zip(some.column("_doc").to_pylist(), texts):
                     docs.append(doc)
                     ids.append(text + end)
