@@ -235,7 +235,7 @@ def _with_repeated(docs: DataFrame, found: DataFrame, doc: str, text_hash: Colum
 def judge(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str = "source",
           limit: int = LINE_LIMIT, min_left: float = MIN_LEFT) -> DataFrame:
     """One row per document: its measures, ``base_failed``, ``n_repeated_lines``, ``left_share`` and ``kept``."""
-    return _judged(docs, _stripped(docs, doc, text, host, limit), doc, text, min_left).drop("_own")
+    return _judged(docs, _small(_stripped(docs, doc, text, host, limit)), doc, text, min_left).drop("_own")
 
 
 def _judged(docs: DataFrame, found: DataFrame, doc: str, text: str, min_left: float = MIN_LEFT) -> DataFrame:
@@ -264,7 +264,7 @@ def _without(docs: DataFrame, found: DataFrame, doc: str, text: str) -> DataFram
 def strip_repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str = "source",
                          limit: int = LINE_LIMIT) -> DataFrame:
     """``docs`` with the repeated lines taken out of every text."""
-    return _without(docs, _stripped(docs, doc, text, host, limit), doc, text)
+    return _without(docs, _small(_stripped(docs, doc, text, host, limit)), doc, text)
 
 
 def keep_good(docs: DataFrame, doc: str = "doc_id", text: str = "text", host: str = "source",
