@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import als, lookups, ranking, scoring, search, tuning, updates
+from reelrank.operators import als, charts, lookups, ranking, scoring, search, tuning, updates
 from reelrank.plans import engine, serving, writes
 from reelrank.session import apply_recommended_conf, require_checkpoint_dir, state_folder, work_folder
 from reelrank.sources import landing
@@ -135,6 +135,11 @@ def recommend_similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.recommend_similar_movies(_tables(spark, folder))
 
 
+def genre_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most-rated movies of every genre, as a start page for new users."""
+    return charts.genre_charts(_tables(spark, folder))
+
+
 def unrated_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.unrated_candidates(_tables(spark, folder))
 
@@ -290,6 +295,14 @@ def seed_tables(spark: SparkSession, folder: str) -> DataFrame:
     return landing.seed_tables(spark, folder)
 
 
+def fold_in_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the submission log, then recommend to its users from vectors that reflect it."""
+    t, root = _tables(spark, folder), state_folder(spark, folder, "fold-in")
+    engine.seed_model(t, root)
+    writes.submit_ratings(t, root)
+    return engine.fold_in(t, root)
+
+
 def start_engine(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     root = state_folder(spark, folder, "start-engine")

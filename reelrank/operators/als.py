@@ -32,6 +32,9 @@ DEFAULT_SEED = 5
 
 # Ratings per ALS block; blocks are the unit of parallelism of each ALS iteration.
 RATINGS_PER_BLOCK = 250_000
+# Small tables get smaller blocks, up to this many, so that they keep several cores busy.
+RATINGS_PER_SMALL_BLOCK = 50_000
+SMALL_BLOCKS = 16
 
 SOLVED = T.StructType([
     T.StructField("id", T.LongType()),
@@ -48,12 +51,13 @@ def usable_ratings(t: Tables, base_only: bool = False) -> DataFrame:
 
 
 def als_blocks(n_ratings: int) -> int:
-    """Blocks per side: one per RATINGS_PER_BLOCK ratings, 2 at least.
+    """Blocks per side: one per RATINGS_PER_BLOCK ratings, more of them for small tables, 2 at least.
 
     The count changes the fitted vectors, so it follows from the data alone and not
     from the cluster.
     """
-    return max(-(-n_ratings // RATINGS_PER_BLOCK), 2)
+    small = min(-(-n_ratings // RATINGS_PER_SMALL_BLOCK), SMALL_BLOCKS)
+    return max(-(-n_ratings // RATINGS_PER_BLOCK), small, 2)
 
 
 def make_als(spark, n_ratings: int, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from reelrank.functions.ratings import in_rating_range
 from reelrank.operators import als, scoring, tuning
 from reelrank.plans import writes
+from reelrank.session import cut_lineage
 from reelrank.sources import landing
 from reelrank.sources.models import ModelStore
 from reelrank.sources.state import SharedState
@@ -130,6 +131,24 @@ def refresh_if_due(t: Tables, root: str, every: int = 1) -> bool:
     return due
 
 
+def fold_in(t: Tables, root: str, k: int = 10) -> DataFrame:
+    """Recommendations for everyone who has submitted ratings since the last refresh, without retraining.
+
+    Only these users' vectors are solved anew, against the movie vectors of the current model.
+    They are saved with it as a new version; movie vectors and all other users' stay as they are.
+    The next refresh is due as before.  Returns ``user_id, rank, movie_id, title, prediction``.
+    """
+    store = ModelStore(t.spark, root)
+    model = store.load()
+    users = cut_lineage(writes.users_with_new_ratings(t, root, model.ratings_snapshot))
+    now = t.with_tables(new_ratings=writes.submitted_ratings(t, root))
+    theirs = als.usable_ratings(now).join(users, "user_id", "left_semi")
+    solved = cut_lineage(als.solve_side(theirs, "user_id", "movie_id", model.movie_factors, model.params["reg_param"]))
+    others = model.user_factors.join(solved.select("id"), "id", "left_anti")
+    store.save(others.unionByName(solved), model.movie_factors, **model.params, ratings_snapshot=model.ratings_snapshot)
+    return scoring.recommend_users(now, users.withColumn("k", F.lit(k)), solved, model.movie_factors)
+
+
 def scheduled_refresh(t: Tables, root: str, runs: int = 1,
                       delay_seconds: float = REFRESH_DELAY_SECONDS, sleep=time.sleep) -> DataFrame:
     """Run ``refresh_model`` ``runs`` times, waiting ``delay_seconds`` after each run finishes.

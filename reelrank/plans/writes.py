@@ -59,6 +59,18 @@ def submitted_ratings(t: Tables, root: str, at: int | None = None) -> DataFrame:
     return state.read(RATINGS, RATING_ROWS, at).drop("first_seq")
 
 
+def users_with_new_ratings(t: Tables, root: str, after: int = 0) -> DataFrame:
+    """``user_id`` of the users whose submitted ratings changed after a snapshot, from the buckets that changed."""
+    state = SharedState(t.spark, root)
+    changed = state.log().where((F.col("table") == RATINGS) & (F.col("snapshot") > after))
+    buckets = _buckets_of(changed, F.col(BUCKET))
+    now = state.read(RATINGS, RATING_ROWS, buckets=buckets).where("seq >= 0").select(*updates.PAIR, "seq")
+    if after:
+        then = state.read(RATINGS, RATING_ROWS, at=after, buckets=buckets)
+        now = now.join(then.select(*updates.PAIR, "seq"), [*updates.PAIR, "seq"], "left_anti")
+    return now.select("user_id").distinct()
+
+
 def registry(t: Tables, root: str) -> DataFrame:
     """``user_name, user_id`` of all users as they stand."""
     state = SharedState(t.spark, root)

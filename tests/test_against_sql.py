@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelrank.operators import lookups, scoring, search, updates
+from reelrank.operators import charts, lookups, scoring, search, updates
 from reelrank.plans import serving
 from reelrank.sources.tables import Tables
 from tests.oracle import assert_same, duck
@@ -28,6 +28,7 @@ CASES = {
     "recommend_all_users": (scoring.recommend_all_users, scoring.RECOMMEND_ALL_USERS_SQL),
     "recommend_all_users_approx": (scoring.recommend_all_users_approx, scoring.RECOMMEND_ALL_USERS_SQL),
     "unrated_candidates": (scoring.unrated_candidates, scoring.UNRATED_CANDIDATES_SQL),
+    "genre_charts": (charts.genre_charts, charts.GENRE_CHARTS_SQL),
     "search_titles": (search.search_titles, search.SEARCH_TITLES_SQL),
     "search_labels": (search.search_labels, search.SEARCH_LABELS_SQL),
     "recommend_by_name": (serving.recommend_by_name, serving.RECOMMEND_BY_NAME_SQL),

@@ -32,7 +32,7 @@ def test_streams_read_tables_of_part_files(spark, small_dir, name):
 
 def test_block_count_follows_from_the_ratings_alone():
     assert list(inspect.signature(als.als_blocks).parameters) == ["n_ratings"]
-    assert [als.als_blocks(n) for n in (0, 500_000, 500_001, 100_000_000)] == [2, 2, 3, 400]
+    assert [als.als_blocks(n) for n in (0, 500_000, 500_001, 100_000_000)] == [2, 10, 11, 400]
 
 
 def test_second_batch_keeps_higher_seq_and_first_outcomes(spark, small_dir):

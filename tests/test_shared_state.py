@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -133,6 +134,43 @@ def test_refresh_follows_the_stream(spark, small_dir, monkeypatch):
     assert len(fits) == 1
 
 
+def test_fold_in_solves_the_users_of_new_ratings_only(spark, small_dir):
+    t, root = Tables(spark, small_dir), tempfile.mkdtemp(prefix="fold-in-")
+    engine.seed_model(t, root)
+    outcomes = writes.submit_ratings(t, root)
+    recs = engine.fold_in(t, root).toPandas()
+    users = {r.user_id for r in outcomes.where("status IN ('added', 'updated')").select("user_id").distinct().collect()}
+    movies = {r.id: np.array(r.features, float) for r in t.movie_factors.collect()}
+    catalog = {r.movie_id for r in t.movies.collect()} & set(movies)
+    current = updates.upsert_ratings(t).select("user_id", "movie_id", "rating").union(t.ratings.select("user_id", "movie_id", "rating"))
+    theirs = current.where(F.col("user_id").isin(list(users))).toPandas()
+    saved = {r.id: r.features for r in ModelStore(spark, root).load().user_factors.collect()}
+    given = {r.id: r.features for r in t.user_factors.collect()}
+    assert all(saved[u] == given[u] for u in given if u not in users)
+    solved = set()
+    for user, rows in theirs.groupby("user_id"):
+        used = rows[rows.rating.between(0, 5) & rows.movie_id.isin(list(movies))]
+        mine = recs[recs.user_id == user].sort_values("rank")
+        if not len(used):
+            assert not len(mine)
+            continue
+        solved.add(user)
+        y = np.stack([movies[m] for m in used.movie_id])
+        x = np.linalg.solve(y.T @ y + 0.1 * len(y) * np.eye(8), y.T @ used.rating.to_numpy())
+        assert np.allclose(saved[user], x, atol=1e-4 * max(1, np.abs(x).max()))
+        scores = {m: movies[m] @ x for m in catalog - set(rows.movie_id)}
+        best = sorted(scores.values(), reverse=True)[:10]
+        assert np.allclose(mine.prediction, best, atol=1e-6) and set(mine.movie_id) <= set(scores)
+    assert set(recs.user_id) == solved and solved
+    # A later submission touches its user alone.
+    model = ModelStore(spark, root)
+    model.save(*(getattr(model.load(), p) for p in ("user_factors", "movie_factors")),
+               ratings_snapshot=SharedState(spark, root).snapshot(writes.RATINGS))
+    sent = t.rating_requests.join(outcomes.where("status = 'added'").select("seq").limit(1), "seq", "left_semi").limit(1)
+    again = writes.submit_ratings(t, root, sent.select(*schemas.RATING_REQUESTS.names).withColumn("seq", F.lit(10**9).cast("long")))
+    assert {r.user_id for r in engine.fold_in(t, root).collect()} == {again.first().user_id}
+
+
 def test_ranking_equals_plain_version(spark, small_dir):
     t = Tables(spark, small_dir)
     row = ranking.validate_ranking(t).first()
