@@ -4,8 +4,8 @@ Exact top-k for every user needs every (user, candidate movie) score, but it
 never needs those pairs as rows.  The plan here:
 
 1. The candidate movies (catalog movies with factors) form a matrix bounded by
-   the catalog size, not by the number of users.  Its row count is checked
-   against ``max_broadcast_movies`` before it is broadcast once to the
+   the catalog size, not by the number of users.  Its size is checked
+   against ``MAX_BROADCAST_BYTES`` before it is broadcast once to the
    executors.  Larger catalogs are processed in hash chunks of movies, each
    chunk checked and broadcast in turn, and the per-chunk winners merged.
 2. Each user's already-rated candidates are collected as a set.  The set is
@@ -13,9 +13,10 @@ never needs those pairs as rows.  The plan here:
    bounded by the catalog size, so even a user holding a third of all ratings
    costs at most one catalog's worth of ids.
 3. Users with their vectors and rated sets stream through ``mapInPandas`` in
-   Arrow batches.  Each batch is scored in blocks by one NumPy matrix product,
-   rated movies are masked, and the k best are picked with ``argpartition``;
-   ties are broken exactly by the lower movie id.  Only k rows per user leave
+   Arrow batches.  Movies are looked at in blocks, longest vectors first, and
+   rated movies are masked.  As no score exceeds the product of both vectors'
+   lengths, a user is done once no movie that is left can enter their k best.
+   Ties are broken exactly by the lower movie id.  Only k rows per user leave
    the task.
 
 Scores are dot products of single-precision factors accumulated in double
@@ -30,7 +31,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelrank import schemas
 from reelrank.functions.vectors import dot
@@ -40,15 +40,16 @@ from reelrank.sources.tables import Tables
 
 PAIR = ["user_id", "movie_id"]
 
-# Largest candidate matrix broadcast in one piece: 4M movies x rank 8 x 8 bytes = 256 MB.
-MAX_BROADCAST_MOVIES = 4_000_000
+# Largest candidate matrix broadcast in one piece.
+MAX_BROADCAST_BYTES = 256 << 20
+# Movies scored at a time, from the longest vectors on.
+MOVIE_BLOCK = 2048
+# The approximate lists leave out movies that could only get in with a cosine above this one.
+NEAR_COSINE = 0.95
 # Score cells computed per NumPy block inside a task (user rows x candidate movies).
 BLOCK_CELLS = 2_000_000
-
-CANDIDATE_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("movie_id", T.LongType()),
-])
+# Catalog ids handled as one list when users' unrated movies are listed.
+IDS_PER_LIST = 10_000
 
 
 # --------------------------------------------------------------------------- candidate matrix
@@ -68,8 +69,9 @@ def _collect_candidates(movies: DataFrame):
     return ids[order], mat[order]
 
 
-def _movie_chunks(movies: DataFrame, max_rows: int) -> list[DataFrame]:
-    n = movies.count()
+def _movie_chunks(movies: DataFrame, max_rows: int | None = None) -> list[DataFrame]:
+    n, rank = movies.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
+    max_rows = max_rows or MAX_BROADCAST_BYTES // (8 * (1 + (rank or 0)))
     if n <= max_rows:
         return [movies]
     pieces = math.ceil(n / max_rows) * 2
@@ -115,50 +117,85 @@ def _rated_mask_positions(rated_lists, ids: np.ndarray):
     return rows[hit], pos[hit]
 
 
-def _make_top_k_kernel(bc, has_rated: bool, block_cells: int, approximate: bool):
+def _longest_first(ids: np.ndarray, mat: np.ndarray, width: int):
+    """The movies in blocks of falling vector length, by id within each, and the greatest length of each block."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", mat, mat))
+    order = np.argsort(-lengths, kind="stable")
+    starts = np.arange(0, len(ids), width)
+    longest = lengths[order[starts]]
+    order = np.concatenate([np.sort(order[s:s + width]) for s in starts])
+    return order, starts, longest
+
+
+def _best_of(ids: np.ndarray, vals: np.ndarray, kk: int):
+    """The kk best (value, then lower id) of each row."""
+    order = np.lexsort((ids, -vals), axis=1)[:, :kk]
+    return np.take_along_axis(ids, order, 1), np.take_along_axis(vals, order, 1)
+
+
+def _top_by_bound(vecs, ks, rated, ids, mat_t, place, starts, longest, share: float):
+    """Best movies of a block of users, their scores, each user's number of results, and the scores computed.
+
+    No score exceeds the product of both vectors' lengths.  A user is done once their k-th
+    best score is above ``share`` of that product for the longest vector not looked at.
+    """
+    m, width = len(ids), int(starts[1]) if len(starts) > 1 else len(ids)
+    keff, masked = np.minimum(ks, m), None
+    if rated is not None:
+        rows, cols = rated
+        keff = np.minimum(ks, m - np.bincount(rows, minlength=len(vecs)))
+        by_place = np.argsort(place[cols], kind="stable")
+        rows, cols = rows[by_place], place[cols][by_place]
+        masked = np.searchsorted(cols, np.append(starts, m))
+    kk = max(int(keff.max(initial=0)), 0)
+    best_ids = np.full((len(vecs), kk), np.iinfo(np.int64).max)
+    best = np.full((len(vecs), kk), -np.inf)
+    reach = np.sqrt(np.einsum("ij,ij->i", vecs, vecs)) * share * (1 + 1e-9)
+    wanted, cells = np.flatnonzero(keff > 0), 0
+    for i, start in enumerate(starts):
+        wanted = wanted[best[wanted, keff[wanted] - 1] <= reach[wanted] * longest[i]]
+        if not len(wanted):
+            break
+        scores = vecs[wanted] @ mat_t[:, start:start + width]
+        cells += scores.size
+        if masked is not None:
+            at = np.full(len(vecs), -1)
+            at[wanted] = np.arange(len(wanted))
+            r, c = at[rows[masked[i]:masked[i + 1]]], cols[masked[i]:masked[i + 1]] - start
+            scores[r[r >= 0], c[r >= 0]] = -np.inf
+        found, vals = _top_columns(scores, min(kk, scores.shape[1]))
+        best_ids[wanted], best[wanted] = _best_of(
+            np.hstack([best_ids[wanted], ids[start + found]]), np.hstack([best[wanted], vals]), kk)
+    return best_ids, best, keff, cells
+
+
+def _make_top_k_kernel(bc, has_rated: bool, block_cells: int, share: float):
     def kernel(batches):
-        ids, mat = bc.value
-        m = len(ids)
-        mat_t = np.ascontiguousarray(mat.T)
-        mat_t32 = mat_t.astype(np.float32) if approximate else None
-        block = max(1, block_cells // max(m, 1))
+        by_id, mat = bc.value
+        m = len(by_id)
+        if not m:
+            return
+        order, starts, longest = _longest_first(by_id, mat, MOVIE_BLOCK)
+        ids, mat_t = by_id[order], np.ascontiguousarray(mat[order].T)
+        place = np.empty(m, np.int64)
+        place[order] = np.arange(m)
+        block = max(1, block_cells // min(m, MOVIE_BLOCK))
         for pdf in batches:
-            if len(pdf) == 0 or m == 0:
+            if len(pdf) == 0:
                 continue
             users = pdf["user_id"].to_numpy(np.int64)
             vecs = np.stack(pdf["features"].to_numpy()).astype(np.float64)
             ks = pdf["k"].to_numpy(np.int64)
-            rated = pdf["rated"].to_numpy() if has_rated else None
             for s in range(0, len(pdf), block):
                 e = min(s + block, len(pdf))
-                if approximate:
-                    scores = (vecs[s:e].astype(np.float32) @ mat_t32).astype(np.float64)
-                else:
-                    scores = vecs[s:e] @ mat_t
-                excluded = np.zeros(e - s, np.int64)
-                if has_rated:
-                    r_rows, r_cols = _rated_mask_positions(rated[s:e], ids)
-                    scores[r_rows, r_cols] = -np.inf
-                    excluded = np.bincount(r_rows, minlength=e - s)
-                keff = np.minimum(ks[s:e], m - excluded)
-                kk = int(keff.max(initial=0))
-                if kk <= 0:
-                    continue
-                if approximate:
-                    cols, _ = _top_columns(scores, min(m, kk + 4))
-                    exact = np.einsum("ij,ij->i", np.repeat(vecs[s:e], cols.shape[1], 0),
-                                      mat[cols.ravel()]).reshape(cols.shape)
-                    exact[np.isneginf(np.take_along_axis(scores, cols, 1))] = -np.inf
-                    order = np.lexsort((cols, -exact), axis=1)
-                    cols = np.take_along_axis(cols, order, 1)[:, :kk]
-                    vals = np.take_along_axis(exact, order, 1)[:, :kk]
-                else:
-                    cols, vals = _top_columns(scores, kk)
-                r_i, pos = np.nonzero(np.arange(cols.shape[1])[None, :] < keff[:, None])
+                rated = _rated_mask_positions(pdf["rated"].to_numpy()[s:e], by_id) if has_rated else None
+                found, vals, keff, _ = _top_by_bound(
+                    vecs[s:e], ks[s:e], rated, ids, mat_t, place, starts, longest, share)
+                r_i, pos = np.nonzero(np.arange(found.shape[1])[None, :] < keff[:, None])
                 yield pd.DataFrame({
                     "user_id": users[s:e][r_i],
                     "rank": (pos + 1).astype(np.int32),
-                    "movie_id": ids[cols[r_i, pos]],
+                    "movie_id": found[r_i, pos],
                     "prediction": vals[r_i, pos],
                 })
     return kernel
@@ -176,14 +213,14 @@ def scoring_partitions(spark: SparkSession) -> int:
 
 
 def top_k_per_user(users: DataFrame, candidates: DataFrame, *, rated: bool = False,
-                   max_broadcast_movies: int = MAX_BROADCAST_MOVIES,
+                   max_broadcast_movies: int | None = None,
                    block_cells: int = BLOCK_CELLS, approximate: bool = False,
                    partitions: int | None = None) -> DataFrame:
     """Best ``k`` candidates per user by dot product, ties to the lower movie id.
 
     ``users``: ``user_id``, ``features`` (array), ``k`` (int) and, when ``rated``,
     ``rated`` (array of movie ids to skip).  ``candidates``: ``movie_id``,
-    ``features``; its row count is checked before it is broadcast.
+    ``features``; its size is checked before it is broadcast.
     Returns ``user_id, rank, movie_id, prediction``; ranks run 1..min(k, candidates).
     """
     spark: SparkSession = users.sparkSession
@@ -193,7 +230,7 @@ def top_k_per_user(users: DataFrame, candidates: DataFrame, *, rated: bool = Fal
     outputs = []
     for chunk in chunks:
         bc = spark.sparkContext.broadcast(_collect_candidates(chunk))
-        kernel = _make_top_k_kernel(bc, rated, block_cells, approximate)
+        kernel = _make_top_k_kernel(bc, rated, block_cells, NEAR_COSINE if approximate else 1.0)
         outputs.append(users.mapInPandas(kernel, schemas.RECOMMENDATIONS))
     if len(outputs) == 1:
         return outputs[0]
@@ -288,11 +325,10 @@ def recommend_all_users(t: Tables, k: int = 10) -> DataFrame:
 
 
 def recommend_all_users_approx(t: Tables, k: int = 10) -> DataFrame:
-    """Same rule as ``recommend_all_users`` with a single-precision first pass.
+    """Same rule as ``recommend_all_users`` with a closer bound on the scores left to compute.
 
-    Candidates are preselected by a float32 matrix product (half the memory
-    traffic of the exact pass), a few extra per user are kept, and those are
-    rescored exactly before ranking, so every returned score is exact.
+    A movie is missed only if its vector points almost exactly the user's way, yet is too
+    short to be looked at early.  Every returned score is exact.
     """
     return recommend_for_raters(t, k, approximate=True)
 
@@ -365,38 +401,23 @@ SELECT user_id, 'no_prediction', NULL, NULL, NULL, NULL FROM req WHERE user_id N
 """
 
 
-def _make_unrated_kernel(bc):
-    def kernel(batches):
-        ids, _ = bc.value
-        for pdf in batches:
-            for uid, rated in zip(pdf["user_id"].to_numpy(np.int64), pdf["rated"].to_numpy()):
-                keep = ids if rated is None or len(rated) == 0 else \
-                    ids[~np.isin(ids, np.asarray(rated, dtype=np.int64))]
-                if len(keep):
-                    yield pd.DataFrame({"user_id": np.full(len(keep), uid, np.int64), "movie_id": keep})
-    return kernel
-
-
 def unrated_candidates(t: Tables) -> DataFrame:
     """Every (user, catalog movie) pair the user has not rated, for users who asked for top-N.
 
-    The pairs are the answer itself, so their number is users x catalog; they
-    are produced inside tasks from the broadcast, size-checked catalog ids and
-    each user's rated set, without a join that pairs every user with every movie.
+    The pairs are the answer itself, so their number is users x catalog.  The catalog is cut
+    into lists of ids; each user takes what they have rated out of each list.
     """
     reqs = t.api_requests.where(F.col("route") == "top").select("user_name")
     users = lookups.resolve_names(reqs, t).where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    catalog = t.movies.select("movie_id", F.array().cast("array<float>").alias("features"))
-    pairs = lookups.rated_pairs(t).join(users, "user_id", "left_semi")
-    sets = rated_candidate_sets(pairs, catalog)
-    inputs = users.join(sets, "user_id", "left").repartition(scoring_partitions(users.sparkSession), "user_id")
-    chunks = _movie_chunks(catalog, MAX_BROADCAST_MOVIES)
-    out = None
-    for chunk in chunks:
-        bc = users.sparkSession.sparkContext.broadcast(_collect_candidates(chunk))
-        part = inputs.mapInPandas(_make_unrated_kernel(bc), CANDIDATE_SCHEMA)
-        out = part if out is None else out.unionByName(part)
-    return out
+    count = 1 + t.movies.count() // IDS_PER_LIST
+    part = F.pmod(F.xxhash64("movie_id"), F.lit(count)).alias("part")
+    lists = t.movies.groupBy(part).agg(F.collect_set("movie_id").alias("movies"))
+    rated = (lookups.rated_pairs(t).join(users, "user_id", "left_semi")
+             .groupBy("user_id", part).agg(F.collect_set("movie_id").alias("rated")))
+    wanted = users.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))))
+    left = F.when(F.col("rated").isNull(), F.col("movies")).otherwise(F.array_except("movies", "rated"))
+    return (wanted.join(rated, ["user_id", "part"], "left").join(lists, "part")
+            .select("user_id", F.explode(left).alias("movie_id")))
 
 
 UNRATED_CANDIDATES_SQL = """
@@ -432,7 +453,7 @@ def _make_similar_kernel(bc, k: int, block_cells: int):
 
 
 def similar_movies(movies: DataFrame, movie_factors: DataFrame, k: int = 10, *,
-                   max_broadcast_movies: int = MAX_BROADCAST_MOVIES, block_cells: int = BLOCK_CELLS) -> DataFrame:
+                   max_broadcast_movies: int | None = None, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """The ``k`` other movies nearest to every catalog movie by cosine of the factors, ties to the lower id.
 
     Movies without factors, or with factors that are all zero, take no part.

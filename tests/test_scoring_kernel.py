@@ -41,7 +41,24 @@ def test_kernel_matches_brute_force(spark, max_movies):
     assert got == _brute(users, movies, None, rated)
 
 
-def test_approximate_first_pass_keeps_exact_scores(spark, small_dir):
+def test_short_vectors_are_left_out_without_changing_the_lists():
+    # Made-up factors whose lengths differ as those of popular and rare movies do; many are equal.
+    rng = np.random.default_rng(3)
+    movies = np.round(rng.normal(size=(6000, 4)) * rng.gamma(1.0, size=(6000, 1)) * 8) / 8
+    users, ids = np.round(rng.normal(size=(50, 4)) * 8) / 8, np.arange(6000) * 3
+    users[7] = 0
+    order, starts, longest = scoring._longest_first(ids, movies, 256)
+    place = np.argsort(order)
+    found, vals, _, cells = scoring._top_by_bound(
+        users, np.full(50, 10), None, ids[order], movies[order].T, place, starts, longest, 1.0)
+    for u, f, v in zip(users, found, vals):
+        scores = movies @ u
+        best = np.lexsort((ids, -scores))[:10]
+        assert f.tolist() == ids[best].tolist() and v.tolist() == scores[best].tolist()
+    assert cells < 0.2 * 50 * 6000
+
+
+def test_approximate_lists_keep_exact_scores(spark, small_dir):
     t = Tables(spark, small_dir)
     exact = {(r.user_id, r.rank): (r.movie_id, r.prediction) for r in scoring.recommend_all_users(t).collect()}
     approx = {(r.user_id, r.rank): (r.movie_id, r.prediction)
