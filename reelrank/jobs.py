@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import als, charts, lookups, ranking, scoring, search, tuning, updates
-from reelrank.plans import engine, serving, writes
+from reelrank.plans import engine, serving, title_index, writes
 from reelrank.session import apply_recommended_conf, require_checkpoint_dir, state_folder, work_folder
 from reelrank.sources import landing
 from reelrank.sources import tables as readers
@@ -177,11 +177,12 @@ def replay_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return search.search_titles(_tables(spark, folder))
+    """Search from the lasting index of titles, which a first run builds."""
+    return title_index.search_titles(_tables(spark, folder), state_folder(spark, folder, "titles"))
 
 
 def search_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return search.search_labels(_tables(spark, folder))
+    return search.labelled(search_titles(spark, folder))
 
 
 # --------------------------------------------------------------------------- writes
@@ -216,6 +217,11 @@ def register_users(spark: SparkSession, folder: str) -> DataFrame:
     return writes.register_users(_tables(spark, folder), state_folder(spark, folder, "sign-ups"))
 
 
+def link_missing_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Find external ids for catalog movies without one and add them to the links."""
+    return writes.link_missing_movies(_tables(spark, folder), state_folder(spark, folder, "links"))
+
+
 def overwrite_csv(spark: SparkSession, folder: str) -> DataFrame:
     return writes.overwrite_csv(_tables(spark, folder), work_folder(spark, "ratings-csv"))
 
@@ -317,6 +323,13 @@ def refresh_model(spark: SparkSession, folder: str) -> DataFrame:
     return engine.refresh_model(t, root)
 
 
+def refresh_if_better(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain beside the given model and switch only if later ratings are predicted better."""
+    t, root = _tables(spark, folder), work_folder(spark, "refresh-if-better")
+    engine.seed_model(t, root)
+    return engine.refresh_if_better(t, root)
+
+
 def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled refresh (the next would start 600 s after this one finishes)."""
     t = _tables(spark, folder)
@@ -347,6 +360,13 @@ def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.stream_refresh(t, root)
 
 
+def monitor_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily accuracy of the given model over the submission stream."""
+    t, root = _tables(spark, folder), state_folder(spark, folder, "accuracy")
+    engine.seed_model(t, root)
+    return streaming.monitor_accuracy(t, root)
+
+
 def stream_signups(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.stream_signups(_tables(spark, folder), state_folder(spark, folder, "signup-stream"))
 

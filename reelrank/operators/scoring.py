@@ -36,6 +36,7 @@ from reelrank import schemas
 from reelrank.functions.vectors import dot
 from reelrank.operators import lookups
 from reelrank.session import cut_lineage
+from reelrank.sources.models import Model
 from reelrank.sources.tables import Tables
 
 PAIR = ["user_id", "movie_id"]
@@ -290,6 +291,14 @@ FROM pairs p JOIN user_factors u ON u.id = p.user_id JOIN movie_factors m ON m.i
 """
 
 
+def with_squared_error(ratings: DataFrame, model: Model, name: str) -> DataFrame:
+    """``ratings`` with the square of what the model is off by; null where it has no vector for user or movie."""
+    users = model.user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
+    movies = model.movie_factors.select(F.col("id").alias("movie_id"), F.col("features").alias("_v"))
+    return (ratings.join(users, "user_id", "left").join(movies, "movie_id", "left")
+            .withColumn(name, F.pow(F.col("rating_value") - dot(F.col("_u"), F.col("_v")), 2)).drop("_u", "_v"))
+
+
 def top_k(t: Tables, k: int = 10) -> DataFrame:
     """The k best-scoring factored movies for every user with factors (no catalog or rating filter)."""
     users = t.user_factors.select(F.col("id").alias("user_id"), "features", F.lit(k).alias("k"))

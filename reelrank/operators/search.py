@@ -14,8 +14,8 @@ Substring search is not an equi-join, so the plan uses an n-gram index:
 Any title containing the term contains each of its n-grams, so the rarest
 gram's posting list is a superset of the answer and the result is exact.  The
 join touches one posting list per term instead of pairing every term with
-every title, and the per-request top-``limit`` is cut with a window limit
-that Spark applies before the shuffle.
+every title, and the top-``limit`` of each term is cut with a window limit
+that Spark applies before the shuffle.  ``plans.title_index`` keeps such an index.
 """
 
 from __future__ import annotations
@@ -57,29 +57,46 @@ def search_terms(requests: DataFrame) -> DataFrame:
             .where(F.col("term").isNotNull() & (F.length("term") > 0)))
 
 
-def match_titles(terms: DataFrame, titles: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """``request_id, rank, tmdb_id, original_title, release_date`` for each term's best matches."""
-    index = title_index(titles)
-    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+def gram_counts(index: DataFrame) -> DataFrame:
+    return index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+
+
+def rarest_grams(terms: DataFrame, counts: DataFrame) -> DataFrame:
+    """``lt, gram``: each distinct lower-cased term with its rarest n-gram.
+
+    A term with an n-gram that no title has matches nothing and is left out.
+    """
     distinct_terms = terms.select(F.lower("term").alias("lt")).distinct()
     term_grams = distinct_terms.select(
         "lt", F.explode(_grams(F.col("lt"), F.least(F.length("lt"), F.lit(GRAM)))).alias("gram"))
-    # A gram absent from the index has df 0: such a term matches nothing.
-    rarest = (term_grams.join(freq, "gram", "left").fillna(0, ["df"])
-              .groupBy("lt").agg(F.min_by("gram", F.struct("df", "gram")).alias("gram")))
-    candidates = rarest.join(index, "gram").select("lt", "tmdb_id")
+    return (term_grams.join(counts, "gram", "left").fillna(0, ["df"])
+            .groupBy("lt").agg(F.min(F.struct("df", "gram")).alias("rarest"))
+            .where("rarest.df > 0").select("lt", "rarest.gram"))
+
+
+def best_matches(terms: DataFrame, rarest: DataFrame, index: DataFrame, titles: DataFrame,
+                 limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """``request_id, rank, tmdb_id, original_title, release_date`` for each term's best matches.
+
+    Matches are cut to the best of each distinct term before they are joined to the requests.
+    """
+    candidates = rarest.join(index, "gram").select("lt", "tmdb_id").distinct()
     low_titles = titles.select("tmdb_id", "original_title", "release_date",
                                F.lower("original_title").alias("low_title"))
-    matches = (candidates.join(low_titles, "tmdb_id")
-               .where(F.col("low_title").contains(F.col("lt"))))
-    per_request = (terms.select("request_id", F.lower("term").alias("lt"))
-                   .join(matches, "lt"))
-    w = Window.partitionBy("request_id").orderBy(
+    w = Window.partitionBy("lt").orderBy(
         F.when(F.col("low_title") == F.col("lt"), 0).otherwise(1), "tmdb_id")
-    return (per_request.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+    best = (candidates.join(low_titles, "tmdb_id").where(F.col("low_title").contains(F.col("lt")))
+            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit))
+    return (terms.select("request_id", F.lower("term").alias("lt")).join(best, "lt")
             .select("request_id", "rank", "tmdb_id", "original_title", "release_date"))
 
 
+def match_titles(terms: DataFrame, titles: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """``best_matches`` from an index built for this search alone."""
+    index = title_index(titles)
+    return best_matches(terms, rarest_grams(terms, gram_counts(index)), index, titles, limit)
+
+
 def search_titles(t: Tables, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Answer every title search of the request log from the title catalog."""
     return match_titles(search_terms(t.api_requests), t.title_catalog, limit)
@@ -99,7 +116,10 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, tmdb_id, original_title, relea
 
 def search_labels(t: Tables, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Each search hit as three labelled display strings."""
-    hits = search_titles(t, limit)
+    return labelled(search_titles(t, limit))
+
+
+def labelled(hits: DataFrame) -> DataFrame:
     return hits.select("request_id", "rank",
                        title_label(F.col("original_title")).alias("title_label"),
                        id_label(F.col("tmdb_id")).alias("id_label"),

@@ -100,6 +100,12 @@ def submission_outcomes(t: Tables, requests: DataFrame | None = None,
     return accepted.select(*cols).unionByName(reqs.where(F.col("pre").isNotNull()).select(*cols))
 
 
+def accepted_submissions(t: Tables, requests: DataFrame) -> DataFrame:
+    """The distinct submissions that are accepted: ``seq, user_id, movie_id, rating_value, requested_at``."""
+    outcomes = submission_outcomes(t, requests.where("seq IS NOT NULL"), t.new_ratings.limit(0))
+    return outcomes.where(F.col("status").isin(*ACCEPTED)).drop("status")
+
+
 def submit_ratings_outcomes(t: Tables) -> DataFrame:
     return submission_outcomes(t).drop("requested_at")
 
@@ -130,6 +136,14 @@ outcomes AS (
   FROM chk c LEFT JOIN firsts f USING (user_id, movie_id))
 """
 
+DAILY_ACCURACY_SQL = "WITH " + _OUTCOMES_SQL + """,
+scored AS (SELECT CAST(o.requested_at AS DATE) AS day, o.rating_value - list_dot_product(
+                  CAST(u.features AS DOUBLE[]), CAST(m.features AS DOUBLE[])) AS off
+           FROM outcomes o LEFT JOIN user_factors u ON u.id = o.user_id LEFT JOIN movie_factors m ON m.id = o.movie_id
+           WHERE o.status IN ('added', 'updated'))
+SELECT day, count(*) AS submissions, count(off) AS scored, sqrt(avg(off * off)) AS rmse FROM scored GROUP BY day
+"""
+
 SUBMIT_RATINGS_SQL = ("WITH " + _OUTCOMES_SQL +
                       "SELECT seq, status, user_id, movie_id, rating_value FROM outcomes")
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.ratings import in_rating_range
-from reelrank.operators import als, scoring, tuning
+from reelrank.operators import als, scoring, tuning, updates
 from reelrank.plans import writes
 from reelrank.session import cut_lineage
 from reelrank.sources import landing
-from reelrank.sources.models import ModelStore
+from reelrank.sources.models import CANDIDATE, ModelStore
 from reelrank.sources.state import SharedState
 from reelrank.sources.tables import Tables
 
@@ -117,6 +117,30 @@ def refresh_model(t: Tables, root: str) -> DataFrame:
     return store.load().rows()
 
 
+def refresh_if_better(t: Tables, root: str) -> DataFrame:
+    """Train on the given tables; switch to the new model only if it predicts later submissions better.
+
+    Both models are judged on the accepted submissions for which both have vectors.  The new
+    model is saved in any case; until the switch, readers stay with the current one.  Returns
+    ``action, scored, rmse_current, rmse_new``.
+    """
+    store = ModelStore(t.spark, root)
+    current = store.load()
+    model = als.fit_als(als.usable_ratings(t))
+    version = store.save(model.userFactors, model.itemFactors, **DEFAULT_PARAMS, note=CANDIDATE,
+                         ratings_snapshot=current.ratings_snapshot)
+    new = store.load(version)
+    later = updates.accepted_submissions(t, t.rating_requests)
+    both = scoring.with_squared_error(scoring.with_squared_error(later, current, "current"), new, "new").where(
+        "current IS NOT NULL AND new IS NOT NULL")
+    scored, *errors = both.agg(F.count(F.lit(1)), F.sqrt(F.avg("current")), F.sqrt(F.avg("new"))).first()
+    better = scored > 0 and errors[1] < errors[0]
+    if better:
+        store.switch_to(version)
+    return t.spark.createDataFrame([("switched" if better else "kept", scored, *errors)],
+                                   "action string, scored long, rmse_current double, rmse_new double")
+
+
 def refresh_if_due(t: Tables, root: str, every: int = 1) -> bool:
     """Retrain once the submitted ratings have changed ``every`` times since the current model was trained.
 

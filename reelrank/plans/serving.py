@@ -304,7 +304,7 @@ def replay_requests(t: Tables, root: str) -> DataFrame:
     """
     signups = writes.register_users(t, root)
     submissions = writes.submit_ratings(t, root)
-    now = t.with_tables(registry=writes.registry(t, root))
+    now = t.with_tables(registry=writes.registry(t, root), extra_links=writes.added_links(t, root))
     answers = answer_request_table(now, t.api_requests, submitted=writes.submitted_ratings(t, root))
     applied = [rows.select(F.lit(log).alias("log"), F.col("seq").alias("id"), "status", _null("string").alias("body"))
                for log, rows in (("signup", signups), ("rating", submissions))]

@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.operators import updates
+from reelrank.operators import missing_links, scoring, updates
 from reelrank.session import cut_lineage
+from reelrank.sources.models import Model
 from reelrank.sources.state import BUCKET, SharedState
 from reelrank.sources.tables import Tables
 from reelrank.sources.versioned import VersionedTable
 
 RATINGS, SUBMISSIONS, REGISTRY, SIGNUPS = "submitted_ratings", "submissions", "registry", "signups"
+ADDED_LINKS, JUDGED, DAYS = "added_links", "judged_submissions", "accuracy_by_day"
 
 # Submitted ratings with the submission each comes from (-1: there before the first) and the
 # first accepted submission of its pair (NO_FIRST: the pair was there before).
@@ -30,6 +32,8 @@ RATING_ROWS = "user_id long, movie_id long, rating double, rated_at timestamp_nt
 SUBMISSION_ROWS = "seq long, status string, user_id long, movie_id long, rating_value double"
 SIGNUP_ROWS = "seq long, user_name string, status string, user_id long"
 REGISTRY_ROWS = "user_name string, user_id long"
+JUDGED_ROWS = "seq long"
+DAY_ROWS = "day date, submissions long, scored long, squares double"
 NO_FIRST = -(1 << 63)
 
 ROWS_PER_BUCKET = 200_000
@@ -77,6 +81,48 @@ def registry(t: Tables, root: str) -> DataFrame:
     return state.read(REGISTRY, REGISTRY_ROWS) if state.snapshot(REGISTRY) else t.registry
 
 
+def added_links(t: Tables, root: str) -> DataFrame:
+    """``movie_id, imdb_id, tmdb_id`` of the links that were added to the base links."""
+    state = SharedState(t.spark, root)
+    return state.read(ADDED_LINKS, t.extra_links.schema) if state.snapshot(ADDED_LINKS) else t.extra_links
+
+
+def link_missing_movies(t: Tables, root: str) -> DataFrame:
+    """Link catalog movies that have no external id, so that requests find them; returns what became of each.
+
+    New links have no IMDb id.  A second run on the same tables adds nothing.
+    """
+    found = cut_lineage(missing_links.find_missing_links(t))
+    now, ids = added_links(t, root), ["movie_id", "tmdb_id"]
+    new = found.where("status = 'linked'").select(*ids).join(now, ids, "left_anti")
+    if not new.isEmpty():
+        rows = now.unionByName(new.withColumn("imdb_id", F.lit(None).cast("string")))
+        SharedState(t.spark, root).publish({ADDED_LINKS: rows}, "link_missing_movies")
+    return found
+
+
+def record_accuracy(t: Tables, root: str, model: Model, requests: DataFrame, note: str) -> None:
+    """Add a batch of submissions to the daily accuracy of a model, each submission once."""
+    state = SharedState(t.spark, root)
+    log, _, fresh = _split_known(state, JUDGED, JUDGED_ROWS, requests)
+    judged = cut_lineage(scoring.with_squared_error(updates.accepted_submissions(t, fresh), model, "square"))
+    if judged.isEmpty():
+        state.publish({}, note)
+        return
+    new = judged.groupBy(F.to_date("requested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("submissions"), F.count("square").alias("scored"), F.sum("square").alias("squares"))
+    days = accuracy_by_day(t, root).unionByName(new)
+    state.publish({
+        JUDGED: log.unionByName(judged.select("seq")).withColumn(BUCKET, _seq_bucket()),
+        DAYS: days.groupBy("day").agg(*(F.sum(c).alias(c) for c in ("submissions", "scored", "squares"))),
+    }, note)
+
+
+def accuracy_by_day(t: Tables, root: str) -> DataFrame:
+    """``day, submissions, scored, squares`` (sum of the squared errors) so far."""
+    return SharedState(t.spark, root).read(DAYS, DAY_ROWS)
+
+
 def _split_known(state: SharedState, table: str, rows: str, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Logged outcomes in the ranges of the requests, those of the requests, and the requests without one."""
     requests = updates.distinct_requests(requests.where("seq IS NOT NULL"))
@@ -101,7 +147,7 @@ def submit_ratings(t: Tables, root: str, requests: DataFrame | None = None, sett
     """
     state = SharedState(t.spark, root)
     _, known, fresh = _split_known(state, SUBMISSIONS, SUBMISSION_ROWS, t.rating_requests if requests is None else requests)
-    users = t.with_tables(registry=registry(t, root))
+    users = t.with_tables(registry=registry(t, root), extra_links=added_links(t, root))
     nothing = t.new_ratings.limit(0)
     outcomes = cut_lineage(updates.submission_outcomes(users, fresh, nothing))
     accepted = outcomes.where(F.col("status").isin(*updates.ACCEPTED))
