@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -160,3 +161,11 @@ def test_numbers_in_personal_context_are_learned(spark):
     docs = documents(spark, texts).select("doc_id", "text")
     found = {r.doc_id for r in pii.find(docs).where("size(spans) > 0").collect()}
     assert found == set(range(60))
+
+
+def test_filter_on_measures_does_not_split_a_long_text_again_for_every_window(spark):
+    text = " ".join(f"w{i}" for i in range(60_000))  # made up for the test
+    docs = documents(spark, [text, "too short"])
+    began = time.monotonic()
+    assert [r.doc_id for r in line_quality.measure(docs).where("not base_failed").select("doc_id").collect()] == [0]
+    assert time.monotonic() - began < 30
