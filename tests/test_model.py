@@ -3,6 +3,7 @@
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,23 @@ def test_solve_user_factors_matches_numpy(spark, small_dir, monkeypatch, hot_row
     _check_user_equation(rows, users, movies, 0.1, 1e-9)
 
 
+def test_solver_gives_vectors_before_it_has_read_all_rows():
+    read = []
+
+    def batches():
+        # Made-up ratings of six users in order; the third one's lie in two batches.
+        for ids in ([1, 2, 3], [3, 4, 5], [6, 6, 6]):
+            read.append(ids)
+            yield pd.DataFrame({"id": ids, "y0": [1.0, 2.0, 3.0], "y1": [0.5, 1.0, -1.0], "rating": [3.0, 4.0, 5.0]})
+
+    solved = als._make_solver(0.1, from_rows=True)(batches())
+    assert next(solved)["id"].tolist() == [1, 2] and len(read) == 1
+    rest = pd.concat(solved)
+    assert rest["id"].tolist() == [3, 4, 5, 6]
+    y, r = np.array([[3.0, -1.0], [1.0, 0.5]]), np.array([5.0, 3.0])
+    np.testing.assert_allclose(rest["features"].iloc[0], np.linalg.solve(y.T @ y + 0.2 * np.eye(2), y.T @ r))
+
+
 def test_warm_start_matches_numpy_sweeps(spark, small_dir):
     t = Tables(spark, small_dir)
     got = als.warm_start_als(t, sweeps=3).toPandas()
