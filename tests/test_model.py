@@ -67,6 +67,13 @@ def test_solve_user_factors_matches_numpy(spark, small_dir, monkeypatch, hot_row
     _check_user_equation(rows, users, movies, 0.1, 1e-9)
 
 
+def test_ratings_are_passed_over_once_if_no_user_has_very_many(spark, capsys):
+    rows = spark.createDataFrame([(1, 2, 3.0), (1, 3, 4.0)], "user_id long, movie_id long, rating double")
+    vectors = spark.createDataFrame([(2, [1.0, 0.5]), (3, [0.5, 2.0])], "id long, features array<double>")
+    als.solve_side(rows, "user_id", "movie_id", vectors).explain()
+    assert capsys.readouterr().out.count("MapInPandas") == 1
+
+
 def test_solver_gives_vectors_before_it_has_read_all_rows():
     read = []
 
