@@ -21,6 +21,9 @@ from reelrank.sources.tables import Tables
 
 PAIR = ["user_id", "movie_id"]
 
+# Ratings that one task sorts when they are joined by pair.
+RATINGS_PER_TASK = 1_000_000
+
 
 # --------------------------------------------------------------------------- ratings
 
@@ -63,8 +66,16 @@ SELECT user_id, movie_id, bool_or(b) AS in_base, bool_or(n) AS in_new FROM (
 
 
 def rating_of_pair(t: Tables) -> DataFrame:
-    """Every stored row of the pairs rated in both base and submitted ratings."""
-    new_pairs = t.new_ratings.select(*PAIR).distinct()
+    """Every stored row of the pairs rated in both base and submitted ratings.
+
+    The submitted pairs are cut into as many parts as the base ratings need.  A join that
+    shuffles both follows that number, and one that broadcasts the pairs leaves the ratings in place.
+    """
+    new_pairs = t.new_ratings.select(*PAIR)
+    parts = -(-t.ratings.count() // RATINGS_PER_TASK)
+    if parts > int(t.spark.conf.get("spark.sql.shuffle.partitions", "200")):
+        new_pairs = new_pairs.repartition(parts, *PAIR)
+    new_pairs = new_pairs.distinct()
     base_rows = t.ratings.join(new_pairs, PAIR, "left_semi")
     both = base_rows.select(*PAIR).distinct()
     new_rows = t.new_ratings.join(both, PAIR, "left_semi")
