@@ -48,7 +48,9 @@ MOVIE_BLOCK = 2048
 # The approximate lists leave out movies that could only get in with a cosine above this one.
 NEAR_COSINE = 0.95
 # Score cells computed per NumPy block inside a task (user rows x candidate movies).
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 1 << 19
+# Up to this many scores of a block, besides k, are sorted as they are; of more, the best are picked first.
+FEW_SCORES = 32
 # Catalog ids handled as one list when users' unrated movies are listed.
 IDS_PER_LIST = 10_000
 
@@ -134,6 +136,12 @@ def _best_of(ids: np.ndarray, vals: np.ndarray, kk: int):
     return np.take_along_axis(ids, order, 1), np.take_along_axis(vals, order, 1)
 
 
+def _merge_best(best_ids: np.ndarray, best: np.ndarray, rows: np.ndarray, ids: np.ndarray, vals: np.ndarray) -> None:
+    """Lets new movies and their scores into the best ones of some rows."""
+    best_ids[rows], best[rows] = _best_of(
+        np.hstack([best_ids[rows], ids]), np.hstack([best[rows], vals]), best.shape[1])
+
+
 def _top_by_bound(vecs, ks, rated, ids, mat_t, place, starts, longest, share: float):
     """Best movies of a block of users, their scores, each user's number of results, and the scores computed.
 
@@ -164,9 +172,21 @@ def _top_by_bound(vecs, ks, rated, ids, mat_t, place, starts, longest, share: fl
             at[wanted] = np.arange(len(wanted))
             r, c = at[rows[masked[i]:masked[i + 1]]], cols[masked[i]:masked[i + 1]] - start
             scores[r[r >= 0], c[r >= 0]] = -np.inf
-        found, vals = _top_columns(scores, min(kk, scores.shape[1]))
-        best_ids[wanted], best[wanted] = _best_of(
-            np.hstack([best_ids[wanted], ids[start + found]]), np.hstack([best[wanted], vals]), kk)
+        # Once a user has their k best, few scores of a block still get in, so only those are sorted.
+        gets_in = scores >= best[wanted, keff[wanted] - 1][:, None]
+        counts = np.count_nonzero(gets_in, axis=1)
+        many = counts > FEW_SCORES + kk
+        if many.any():
+            found, vals = _top_columns(scores[many], min(kk, scores.shape[1]))
+            _merge_best(best_ids, best, wanted[many], ids[start + found], vals)
+        few = np.flatnonzero(~many & (counts > 0))
+        if len(few):
+            r, c = np.nonzero(gets_in[few])
+            place_in_row = np.arange(len(r)) - np.repeat(np.cumsum(counts[few]) - counts[few], counts[few])
+            shape = len(few), int(counts[few].max())
+            new_ids, vals = np.full(shape, np.iinfo(np.int64).max), np.full(shape, -np.inf)
+            new_ids[r, place_in_row], vals[r, place_in_row] = ids[start + c], scores[few[r], c]
+            _merge_best(best_ids, best, wanted[few], new_ids, vals)
     return best_ids, best, keff, cells
 
 

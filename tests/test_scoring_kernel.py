@@ -126,3 +126,26 @@ def test_published_answers_equal_the_plan_and_rerun_identically(spark, small_dir
     second = serving.publish_answers(t, root).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     assert sorted(map(tuple, first)) == sorted(map(tuple, serving.answer_requests(t).collect()))
+
+
+@pytest.mark.parametrize("share_equal", [0.0, 0.9])
+def test_most_scores_are_compared_and_not_sorted(monkeypatch, share_equal):
+    # Made-up vectors of whole numbers, many of them equal, so that scores tie across blocks.
+    draw = np.random.default_rng(8)
+    mat = draw.integers(-40, 41, (6000, 6)).astype(float)
+    mat[draw.random(6000) < share_equal] = [20, -21, 22, 9, 8, 7]
+    ids, vecs = np.arange(6000) * 3, draw.integers(-9, 10, (40, 6)).astype(float)
+    order, starts, longest = scoring._longest_first(ids, mat, 200)
+    place = np.empty(6000, np.int64)
+    place[order] = np.arange(6000)
+    sorted_cells = []
+    plain = scoring._top_columns
+    monkeypatch.setattr(scoring, "_top_columns", lambda s, kk: (sorted_cells.append(s.size), plain(s, kk))[1])
+    rated = np.arange(40), draw.integers(0, 6000, 40)
+    found, vals, keff, cells = scoring._top_by_bound(
+        vecs, np.full(40, 7), rated, ids[order], np.ascontiguousarray(mat[order].T), place, starts, longest, 1.0)
+    scores = vecs @ mat.T
+    scores[rated] = -np.inf
+    columns, want = plain(scores, 7)
+    assert (found == ids[columns]).all() and (vals == want).all() and (keff == 7).all()
+    assert sum(sorted_cells) < cells / 2
