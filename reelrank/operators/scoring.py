@@ -434,19 +434,24 @@ def unrated_candidates(t: Tables) -> DataFrame:
     """Every (user, catalog movie) pair the user has not rated, for users who asked for top-N.
 
     The pairs are the answer itself, so their number is users x catalog.  The catalog is cut
-    into lists of ids; each user takes what they have rated out of each list.
+    into lists of ids; each user takes what they have rated out of each list.  Users are handled
+    list by list, so that a file repeats few movie ids, in order, and stays small.
     """
     reqs = t.api_requests.where(F.col("route") == "top").select("user_name")
     users = lookups.resolve_names(reqs, t).where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    count = 1 + t.movies.count() // IDS_PER_LIST
+    catalog = t.movies.count()
+    count = 1 + catalog // IDS_PER_LIST
     part = F.pmod(F.xxhash64("movie_id"), F.lit(count)).alias("part")
-    lists = t.movies.groupBy(part).agg(F.collect_set("movie_id").alias("movies"))
+    lists = t.movies.groupBy(part).agg(F.array_sort(F.collect_set("movie_id")).alias("movies"))
+    if 8 * catalog <= MAX_BROADCAST_BYTES:
+        lists = F.broadcast(lists)
     rated = (lookups.rated_pairs(t).join(users, "user_id", "left_semi")
              .groupBy("user_id", part).agg(F.collect_set("movie_id").alias("rated")))
     wanted = users.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))))
+    by_list = (wanted.join(rated, ["user_id", "part"], "left")
+               .repartitionByRange(scoring_partitions(t.spark), "part", "user_id").sortWithinPartitions("part", "user_id"))
     left = F.when(F.col("rated").isNull(), F.col("movies")).otherwise(F.array_except("movies", "rated"))
-    return (wanted.join(rated, ["user_id", "part"], "left").join(lists, "part")
-            .select("user_id", F.explode(left).alias("movie_id")))
+    return by_list.join(lists, "part").select("user_id", F.explode(left).alias("movie_id"))
 
 
 UNRATED_CANDIDATES_SQL = """

@@ -149,3 +149,12 @@ def test_most_scores_are_compared_and_not_sorted(monkeypatch, share_equal):
     columns, want = plain(scores, 7)
     assert (found == ids[columns]).all() and (vals == want).all() and (keff == 7).all()
     assert sum(sorted_cells) < cells / 2
+
+
+def test_unrated_pairs_lie_together_by_movie(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "IDS_PER_LIST", 5)
+    t = Tables(spark, small_dir)
+    rows = scoring.unrated_candidates(t).withColumn("file", F.spark_partition_id()).toPandas()
+    movies_of_a_file = rows.groupby("file")["movie_id"].nunique()
+    assert len(movies_of_a_file) > 2
+    assert movies_of_a_file.mean() < t.movies.count() / 2
