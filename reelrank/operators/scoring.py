@@ -49,6 +49,8 @@ MOVIE_BLOCK = 2048
 NEAR_COSINE = 0.95
 # Score cells computed per NumPy block inside a task (user rows x candidate movies).
 BLOCK_CELLS = 1 << 19
+# The same for similar movies, which are compared with the whole catalog at once.
+SIMILAR_CELLS = 2_000_000
 # Up to this many scores of a block, besides k, are sorted as they are; of more, the best are picked first.
 FEW_SCORES = 32
 # Catalog ids handled as one list when users' unrated movies are listed.
@@ -487,7 +489,7 @@ def _make_similar_kernel(bc, k: int, block_cells: int):
 
 
 def similar_movies(movies: DataFrame, movie_factors: DataFrame, k: int = 10, *,
-                   max_broadcast_movies: int | None = None, block_cells: int = BLOCK_CELLS) -> DataFrame:
+                   max_broadcast_movies: int | None = None, block_cells: int = SIMILAR_CELLS) -> DataFrame:
     """The ``k`` other movies nearest to every catalog movie by cosine of the factors, ties to the lower id.
 
     Movies without factors, or with factors that are all zero, take no part.
