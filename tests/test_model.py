@@ -50,7 +50,7 @@ def test_train_als_acceptance(spark, small_dir):
 def test_fit_sends_few_vectors_and_drops_them_early(spark):
     fits = [als.make_als(spark, n) for n in (100_000, 8_800_000, 100_000_000)]
     assert [(f.getNumUserBlocks(), f.getNumItemBlocks()) for f in fits] == [(2, 2), (36, 8), (400, 10)]
-    assert {f.getCheckpointInterval() for f in fits} == {3}
+    assert {f.getCheckpointInterval() for f in fits} == {1}
 
 
 @pytest.mark.parametrize("hot_rows", [100_000, 5])
