@@ -4,6 +4,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +177,30 @@ def test_models_side_by_side_match_a_plain_fit(spark, monkeypatch, hot_rows):
                 assert got[iteration, index] == (pytest.approx(want, rel=1e-3), len(held_out))
 
 
+def test_systems_of_a_block_are_solved_together(monkeypatch):
+    rng = np.random.default_rng(3)
+    models = [side_by_side.Model(2, 0.05), side_by_side.Model(5, 0.1), side_by_side.Model(5, 0.3)]
+    counts = [1, 1, 3, 4, 5, 9, side_by_side.FEW_RATINGS + 1, side_by_side.ROWS_AT_ONCE + 7]
+    ids, n = np.repeat(np.arange(len(counts)), counts), sum(counts)
+    other, stars = rng.integers(0, 50, n), rng.integers(1, 11, n) / 2
+    vectors = rng.standard_normal((50, 12)).astype(np.float32)
+    block = (pa.table({"id": ids, "other": other, "rating": stars, "cut": np.zeros(n, bool)}),
+             pa.table({"needed": np.arange(50), "vectors": [v.tobytes() for v in vectors]}))
+    want = np.empty((len(counts), 12))
+    for i in range(len(counts)):
+        for (rank, reg), first in zip(models, (0, 2, 7)):
+            y = vectors[other[ids == i], first:first + rank].astype(float)
+            want[i, first:first + rank] = np.linalg.solve(
+                y.T @ y + reg * len(y) * np.eye(rank), y.T @ stars[ids == i])
+
+    def one_by_one(*args):
+        raise AssertionError("a call for each system takes most of the time")
+    monkeypatch.setattr(np.linalg, "solve", one_by_one)
+    solved = side_by_side._solve_block(models)(*block)
+    got = np.stack([np.frombuffer(v, np.float32) for v in solved["vectors"].to_pylist()])
+    np.testing.assert_allclose(got, want, rtol=1e-4, atol=1e-5)
+
+
 def test_grid_point_is_as_good_as_a_fit_of_its_own(spark, small_dir):
     t = Tables(spark, small_dir)
     train, val = tuning.tuning_parts(t)
