@@ -184,7 +184,8 @@ def test_systems_of_a_block_are_solved_together(monkeypatch):
     ids, n = np.repeat(np.arange(len(counts)), counts), sum(counts)
     other, stars = rng.integers(0, 50, n), rng.integers(1, 11, n) / 2
     vectors = rng.standard_normal((50, 12)).astype(np.float32)
-    block = (pa.table({"id": ids, "other": other, "rating": stars, "cut": np.zeros(n, bool)}),
+    block = (pa.table({"id": ids, "other": other, "rating": stars, "cut": np.zeros(n, bool),
+                       "held_out": np.zeros(n, bool)}),
              pa.table({"needed": np.arange(50), "vectors": [v.tobytes() for v in vectors]}))
     want = np.empty((len(counts), 12))
     for i in range(len(counts)):
@@ -201,6 +202,16 @@ def test_systems_of_a_block_are_solved_together(monkeypatch):
     np.testing.assert_allclose(got, want, rtol=1e-4, atol=1e-5)
 
 
+def test_held_out_ratings_are_scored_where_the_vectors_are():
+    models = [side_by_side.Model(1, 0.5), side_by_side.Model(1, 1.0)]
+    # User 1 has one rating of 3 for movie 7; movies 8 and 9 and user 2 are only held out, 9 without a vector.
+    ratings = pa.table({"id": [1, 1, 1, 2], "other": [7, 8, 9, 7], "rating": [3.0, 2.0, 1.0, 1.0],
+                        "cut": [False] * 4, "held_out": [False, True, True, True]})
+    vectors = pa.table({"needed": [7, 8], "vectors": [np.float32([1, 1]).tobytes(), np.float32([2, 4]).tobytes()]})
+    last = side_by_side._solve_block(models)(ratings, vectors).to_pylist()[-1]
+    assert last["n"] == 1 and last["errors"] == pytest.approx([(2 * 3 / 1.5 - 2) ** 2, (4 * 3 / 2 - 2) ** 2])
+
+
 def test_grid_point_is_as_good_as_a_fit_of_its_own(spark, small_dir):
     t = Tables(spark, small_dir)
     train, val = tuning.tuning_parts(t)
