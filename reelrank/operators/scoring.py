@@ -144,11 +144,23 @@ def _merge_best(best_ids: np.ndarray, best: np.ndarray, rows: np.ndarray, ids: n
         np.hstack([best_ids[rows], ids]), np.hstack([best[rows], vals]), best.shape[1])
 
 
-def _top_by_bound(vecs, ks, rated, ids, mat_t, place, starts, longest, share: float):
+def _dots(vecs: np.ndarray, movies_t: np.ndarray) -> np.ndarray:
+    """Dot products of pairs, summed component by component as a matrix product does, so equal movies tie."""
+    out = vecs[:, 0] * movies_t[0]
+    for i in range(1, len(movies_t)):
+        out += vecs[:, i] * movies_t[i]
+    return out
+
+
+def _top_by_bound(vecs, ks, rated, ids, mat_t, place, starts, longest, share: float, rough_t=None):
     """Best movies of a block of users, their scores, each user's number of results, and the scores computed.
 
     No score exceeds the product of both vectors' lengths.  A user is done once their k-th
     best score is above ``share`` of that product for the longest vector not looked at.
+    ``rough_t`` holds the movies in single precision.  Scores from it tell, with a margin for
+    their error, which movies can get in at all; only these are scored in double precision.
+    It is left out for users whose vectors are not exact in single precision: there both ways
+    to score could differ in the last bit, which would decide ties.
     """
     m, width = len(ids), int(starts[1]) if len(starts) > 1 else len(ids)
     keff, masked = np.minimum(ks, m), None
@@ -162,12 +174,23 @@ def _top_by_bound(vecs, ks, rated, ids, mat_t, place, starts, longest, share: fl
     best_ids = np.full((len(vecs), kk), np.iinfo(np.int64).max)
     best = np.full((len(vecs), kk), -np.inf)
     reach = np.sqrt(np.einsum("ij,ij->i", vecs, vecs)) * share * (1 + 1e-9)
+    rough_vecs = vecs.astype(np.float32)
+    if (rough_vecs != vecs).any():
+        rough_t = None
+    if rough_t is not None:
+        margin = np.sqrt(np.einsum("ij,ij->i", vecs, vecs)) * (vecs.shape[1] + 4) * np.finfo(np.float32).eps
     wanted, cells = np.flatnonzero(keff > 0), 0
     for i, start in enumerate(starts):
         wanted = wanted[best[wanted, keff[wanted] - 1] <= reach[wanted] * longest[i]]
         if not len(wanted):
             break
-        scores = vecs[wanted] @ mat_t[:, start:start + width]
+        block, floor = mat_t[:, start:start + width], best[wanted, keff[wanted] - 1]
+        rough = i > 0 and rough_t is not None
+        if rough:
+            scores = rough_vecs[wanted] @ rough_t[:, start:start + width]
+            floor = (floor - margin[wanted] * longest[i]).astype(np.float32)
+        else:
+            scores = vecs[wanted] @ block
         cells += scores.size
         if masked is not None:
             at = np.full(len(vecs), -1)
@@ -175,11 +198,12 @@ def _top_by_bound(vecs, ks, rated, ids, mat_t, place, starts, longest, share: fl
             r, c = at[rows[masked[i]:masked[i + 1]]], cols[masked[i]:masked[i + 1]] - start
             scores[r[r >= 0], c[r >= 0]] = -np.inf
         # Once a user has their k best, few scores of a block still get in, so only those are sorted.
-        gets_in = scores >= best[wanted, keff[wanted] - 1][:, None]
+        gets_in = scores >= floor[:, None]
         counts = np.count_nonzero(gets_in, axis=1)
         many = counts > FEW_SCORES + kk
         if many.any():
-            found, vals = _top_columns(scores[many], min(kk, scores.shape[1]))
+            exact = np.where(np.isneginf(scores[many]), -np.inf, vecs[wanted[many]] @ block) if rough else scores[many]
+            found, vals = _top_columns(exact, min(kk, scores.shape[1]))
             _merge_best(best_ids, best, wanted[many], ids[start + found], vals)
         few = np.flatnonzero(~many & (counts > 0))
         if len(few):
@@ -187,7 +211,10 @@ def _top_by_bound(vecs, ks, rated, ids, mat_t, place, starts, longest, share: fl
             place_in_row = np.arange(len(r)) - np.repeat(np.cumsum(counts[few]) - counts[few], counts[few])
             shape = len(few), int(counts[few].max())
             new_ids, vals = np.full(shape, np.iinfo(np.int64).max), np.full(shape, -np.inf)
-            new_ids[r, place_in_row], vals[r, place_in_row] = ids[start + c], scores[few[r], c]
+            exact = scores[few[r], c]
+            if rough:
+                exact = np.where(np.isneginf(exact), -np.inf, _dots(vecs[wanted[few[r]]], block[:, c]))
+            new_ids[r, place_in_row], vals[r, place_in_row] = ids[start + c], exact
             _merge_best(best_ids, best, wanted[few], new_ids, vals)
     return best_ids, best, keff, cells
 
@@ -200,6 +227,9 @@ def _make_top_k_kernel(bc, has_rated: bool, block_cells: int, share: float):
             return
         order, starts, longest = _longest_first(by_id, mat, MOVIE_BLOCK)
         ids, mat_t = by_id[order], np.ascontiguousarray(mat[order].T)
+        rough_t = mat_t.astype(np.float32)
+        if (rough_t != mat_t).any():
+            rough_t = None
         place = np.empty(m, np.int64)
         place[order] = np.arange(m)
         block = max(1, block_cells // min(m, MOVIE_BLOCK))
@@ -213,7 +243,7 @@ def _make_top_k_kernel(bc, has_rated: bool, block_cells: int, share: float):
                 e = min(s + block, len(pdf))
                 rated = _rated_mask_positions(pdf["rated"].to_numpy()[s:e], by_id) if has_rated else None
                 found, vals, keff, _ = _top_by_bound(
-                    vecs[s:e], ks[s:e], rated, ids, mat_t, place, starts, longest, share)
+                    vecs[s:e], ks[s:e], rated, ids, mat_t, place, starts, longest, share, rough_t)
                 r_i, pos = np.nonzero(np.arange(found.shape[1])[None, :] < keff[:, None])
                 yield pd.DataFrame({
                     "user_id": users[s:e][r_i],

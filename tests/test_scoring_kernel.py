@@ -151,6 +151,24 @@ def test_most_scores_are_compared_and_not_sorted(monkeypatch, share_equal):
     assert sum(sorted_cells) < cells / 2
 
 
+def test_lists_are_exact_where_single_precision_cannot_tell_scores_apart():
+    # Made-up movies whose scores differ by less than single precision shows, and some that are equal.
+    draw = np.random.default_rng(4)
+    mat = 1 + draw.integers(0, 9, (3000, 4)) * 2.0 ** -23
+    ids, vecs = np.arange(3000), draw.integers(1, 9, (30, 4)).astype(float)
+    order, starts, longest = scoring._longest_first(ids, mat, 100)
+    place = np.empty(3000, np.int64)
+    place[order] = ids
+    mat_t = np.ascontiguousarray(mat[order].T)
+    rated = np.arange(30), draw.integers(0, 3000, 30)
+    found, vals, _, _ = scoring._top_by_bound(
+        vecs, np.full(30, 5), rated, order, mat_t, place, starts, longest, 1.0, mat_t.astype(np.float32))
+    scores = vecs @ mat.T
+    scores[rated] = -np.inf
+    columns, want = scoring._top_columns(scores, 5)
+    assert (found == columns).all() and (vals == want).all()
+
+
 def test_unrated_pairs_lie_together_by_movie(spark, small_dir, monkeypatch):
     monkeypatch.setattr(scoring, "IDS_PER_LIST", 5)
     t = Tables(spark, small_dir)
