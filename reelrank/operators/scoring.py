top_k: find the scores that can enter a list without sorting whole blocks

Symptom: top_k spends most of its CPU time in Python, picking ten movies for each user out of thousands of scores.
Evidence: In a profile, sorting each user's first 2,048 scores and searching score blocks for positions in two dimensions take about a third of the time; 256 users at a time leave much fixed cost a block.
Fix: The maxima of parts of a user's first scores show which ones can be among the best, so only those are sorted. Scores are computed in pieces that fit a core's cache, users whose scores are all too low are passed over, and lists are merged for up to 1,024 users at once. Fewer users are taken together where lists or rated movies are long.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1564 -> 961 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8818 -> 4760 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 55 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1634 -> 891 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -47,12 +47,18 @@ MAX_BROADCAST_BYTES = 256 << 20
 MOVIE_BLOCK = 2048
 # The approximate lists leave out movies that could only get in with a cosine above this one.
 NEAR_COSINE = 0.95
-# Score cells computed per NumPy block inside a task (user rows x candidate movies).
-BLOCK_CELLS = 1 << 19
+# Least and greatest number of users whose best movies are found together inside a task, and from
+# how many listed and rated movies on it shrinks.
+USER_BLOCKS = 256, 1024
+USER_BLOCK_IDS = 1 << 18
+# Score cells computed at a time (user rows x candidate movies), few enough to stay in a core's cache.
+BLOCK_CELLS = 1 << 16
 # The same for similar movies, which are compared with the whole catalog at once.
 SIMILAR_CELLS = 2_000_000
 # Up to this many scores of a block, besides k, are sorted as they are; of more, the best are picked first.
 FEW_SCORES = 32
+# Parts of a user's first scores; the maxima of these parts show which scores cannot be among the k best.
+PARTS = 64
 # Catalog ids handled as one list when users' unrated movies are listed.
 IDS_PER_LIST = 10_000
 
@@ -144,6 +150,38 @@ def _merge_best(best_ids: np.ndarray, best: np.ndarray, rows: np.ndarray, ids: n
         np.hstack([best_ids[rows], ids]), np.hstack([best[rows], vals]), best.shape[1])
 
 
+def _merge_few(best_ids: np.ndarray, best: np.ndarray, rows: np.ndarray, ids: np.ndarray, vals: np.ndarray) -> None:
+    """The same for single movies and their scores; ``rows`` ascends."""
+    counts = np.bincount(rows, minlength=len(best))
+    some = np.flatnonzero(counts)
+    if not len(some):
+        return
+    at = np.repeat(np.arange(len(some)), counts[some]), np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
+    shape = len(some), int(counts.max())
+    new_ids, new = np.full(shape, np.iinfo(np.int64).max), np.full(shape, -np.inf)
+    new_ids[at], new[at] = ids, vals
+    _merge_best(best_ids, best, some, new_ids, new)
+
+
+def _sure_floor(scores: np.ndarray, ks: np.ndarray) -> np.ndarray:
+    """For each row a value that at least k scores reach: the k-th greatest of the maxima of its parts."""
+    size = scores.shape[1] // PARTS
+    if not size or ks.max() > PARTS:
+        return np.full(len(scores), -np.inf)
+    maxima = np.sort(scores[:, :size * PARTS].reshape(len(scores), size, PARTS).max(axis=1), axis=1)
+    floor = maxima[np.arange(len(scores)), PARTS - ks].astype(np.float64)
+    return np.where(np.isnan(maxima[:, -1]), -np.inf, floor)
+
+
+def _leave_out(scores: np.ndarray, users: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> None:
+    """Makes scores of some (user, column) positions -inf.  ``users`` has the user of each row; it and ``rows`` ascend."""
+    first, last = np.searchsorted(rows, [users[0], users[-1] + 1])
+    rows, cols = rows[first:last], cols[first:last]
+    r = np.searchsorted(users, rows)
+    known = users[r] == rows
+    scores[r[known], cols[known]] = -np.inf
+
+
 def _dots(vecs: np.ndarray, movies_t: np.ndarray) -> np.ndarray:
     """Dot products of pairs, summed component by component as a matrix product does, so equal movies tie."""
     out = vecs[:, 0] * movies_t[0]
@@ -152,7 +190,8 @@ def _dots(vecs: np.ndarray, movies_t: np.ndarray) -> np.ndarray:
     return out
 
 
-def _top_by_bound(vecs, ks, rated, ids, mat_t, place, starts, longest, share: float, rough_t=None):
+def _top_by_bound(vecs, ks, rated, ids, mat_t, place, starts, longest, share: float, rough_t=None,
+                  block_cells: int = BLOCK_CELLS):
     """Best movies of a block of users, their scores, each user's number of results, and the scores computed.
 
     No score exceeds the product of both vectors' lengths.  A user is done once their k-th
@@ -161,61 +200,63 @@ def _top_by_bound(vecs, ks, rated, ids, mat_t, place, starts, longest, share: fl
     their error, which movies can get in at all; only these are scored in double precision.
     It is left out for users whose vectors are not exact in single precision: there both ways
     to score could differ in the last bit, which would decide ties.
+    ``rated`` holds (row, column) positions to leave out, with ascending rows.
     """
     m, width = len(ids), int(starts[1]) if len(starts) > 1 else len(ids)
-    keff, masked = np.minimum(ks, m), None
+    keff = np.minimum(ks, m)
     if rated is not None:
         rows, cols = rated
         keff = np.minimum(ks, m - np.bincount(rows, minlength=len(vecs)))
-        by_place = np.argsort(place[cols], kind="stable")
-        rows, cols = rows[by_place], place[cols][by_place]
-        masked = np.searchsorted(cols, np.append(starts, m))
+        by_block = np.argsort(place[cols] // width, kind="stable")
+        rows, cols = rows[by_block], place[cols[by_block]]
+        masked = np.searchsorted(cols // width, np.arange(len(starts) + 1))
     kk = max(int(keff.max(initial=0)), 0)
     best_ids = np.full((len(vecs), kk), np.iinfo(np.int64).max)
     best = np.full((len(vecs), kk), -np.inf)
-    reach = np.sqrt(np.einsum("ij,ij->i", vecs, vecs)) * share * (1 + 1e-9)
+    lengths = np.sqrt(np.einsum("ij,ij->i", vecs, vecs))
+    reach = lengths * share * (1 + 1e-9)
     rough_vecs = vecs.astype(np.float32)
-    if (rough_vecs != vecs).any():
+    # Single precision has to hold the scores, too.
+    if (rough_vecs != vecs).any() or not lengths.max(initial=0) * longest.max(initial=0) < 1e38:
         rough_t = None
-    if rough_t is not None:
-        margin = np.sqrt(np.einsum("ij,ij->i", vecs, vecs)) * (vecs.shape[1] + 4) * np.finfo(np.float32).eps
+    error, least = (vecs.shape[1] + 4) * np.finfo(np.float32).eps, np.finfo(np.float32).tiny
     wanted, cells = np.flatnonzero(keff > 0), 0
     for i, start in enumerate(starts):
         wanted = wanted[best[wanted, keff[wanted] - 1] <= reach[wanted] * longest[i]]
         if not len(wanted):
             break
-        block, floor = mat_t[:, start:start + width], best[wanted, keff[wanted] - 1]
-        rough = i > 0 and rough_t is not None
-        if rough:
-            scores = rough_vecs[wanted] @ rough_t[:, start:start + width]
-            floor = (floor - margin[wanted] * longest[i]).astype(np.float32)
-        else:
-            scores = vecs[wanted] @ block
-        cells += scores.size
-        if masked is not None:
-            at = np.full(len(vecs), -1)
-            at[wanted] = np.arange(len(wanted))
-            r, c = at[rows[masked[i]:masked[i + 1]]], cols[masked[i]:masked[i + 1]] - start
-            scores[r[r >= 0], c[r >= 0]] = -np.inf
-        # Once a user has their k best, few scores of a block still get in, so only those are sorted.
-        gets_in = scores >= floor[:, None]
-        counts = np.count_nonzero(gets_in, axis=1)
-        many = counts > FEW_SCORES + kk
-        if many.any():
-            exact = np.where(np.isneginf(scores[many]), -np.inf, vecs[wanted[many]] @ block) if rough else scores[many]
-            found, vals = _top_columns(exact, min(kk, scores.shape[1]))
-            _merge_best(best_ids, best, wanted[many], ids[start + found], vals)
-        few = np.flatnonzero(~many & (counts > 0))
-        if len(few):
-            r, c = np.nonzero(gets_in[few])
-            place_in_row = np.arange(len(r)) - np.repeat(np.cumsum(counts[few]) - counts[few], counts[few])
-            shape = len(few), int(counts[few].max())
-            new_ids, vals = np.full(shape, np.iinfo(np.int64).max), np.full(shape, -np.inf)
-            exact = scores[few[r], c]
-            if rough:
-                exact = np.where(np.isneginf(exact), -np.inf, _dots(vecs[wanted[few[r]]], block[:, c]))
-            new_ids[r, place_in_row], vals[r, place_in_row] = ids[start + c], exact
-            _merge_best(best_ids, best, wanted[few], new_ids, vals)
+        block, entering = mat_t[:, start:start + width], []
+        step = max(1, block_cells // block.shape[1])
+        for users in (wanted[s:s + step] for s in range(0, len(wanted), step)):
+            if rough_t is None:
+                scores, margin = vecs[users] @ block, 0.0
+            else:
+                scores = rough_vecs[users] @ rough_t[:, start:start + width]
+                margin = lengths[users] * longest[i] * error + least
+            cells += scores.size
+            if rated is not None:
+                of_block = slice(masked[i], masked[i + 1])
+                _leave_out(scores, users, rows[of_block], cols[of_block] - start)
+            # Few scores of a block can be among a user's k best, so only those are sorted.
+            floor = best[users, keff[users] - 1] if i else _sure_floor(scores, keff[users]) - margin
+            floor = (floor - margin).astype(scores.dtype)
+            some = ~(scores.max(axis=1) < floor)
+            if not some.all():
+                users, scores, floor = users[some], scores[some], floor[some]
+            r, c = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
+            many = np.bincount(r, minlength=len(users)) > FEW_SCORES + kk
+            if many.any():
+                exact = scores[many]
+                if rough_t is not None:
+                    exact = np.where(np.isneginf(exact), -np.inf, vecs[users[many]] @ block)
+                found, vals = _top_columns(exact, min(kk, scores.shape[1]))
+                _merge_best(best_ids, best, users[many], ids[start + found], vals)
+                r, c = r[~many[r]], c[~many[r]]
+            entering.append((users[r], c, scores[r, c]))
+        r, c, vals = map(np.concatenate, zip(*entering))
+        if rough_t is not None:
+            vals = np.where(np.isneginf(vals), -np.inf, _dots(vecs[r], block[:, c]))
+        _merge_few(best_ids, best, r, ids[start + c], vals)
     return best_ids, best, keff, cells
 
 
@@ -232,18 +273,19 @@ def _make_top_k_kernel(bc, has_rated: bool, block_cells: int, share: float):
             rough_t = None
         place = np.empty(m, np.int64)
         place[order] = np.arange(m)
-        block = max(1, block_cells // min(m, MOVIE_BLOCK))
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             users = pdf["user_id"].to_numpy(np.int64)
             vecs = np.stack(pdf["features"].to_numpy()).astype(np.float64)
             ks = pdf["k"].to_numpy(np.int64)
+            ids_each = max(1, ks.max()) + (pdf["rated"].str.len().mean() if has_rated else 0)
+            block = int(np.clip(USER_BLOCK_IDS // ids_each, *USER_BLOCKS))
             for s in range(0, len(pdf), block):
                 e = min(s + block, len(pdf))
                 rated = _rated_mask_positions(pdf["rated"].to_numpy()[s:e], by_id) if has_rated else None
                 found, vals, keff, _ = _top_by_bound(
-                    vecs[s:e], ks[s:e], rated, ids, mat_t, place, starts, longest, share, rough_t)
+                    vecs[s:e], ks[s:e], rated, ids, mat_t, place, starts, longest, share, rough_t, block_cells)
                 r_i, pos = np.nonzero(np.arange(found.shape[1])[None, :] < keff[:, None])
                 yield pd.DataFrame({
                     "user_id": users[s:e][r_i],

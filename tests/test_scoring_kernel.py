@@ -2,8 +2,10 @@
 
 import itertools
 import json
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +171,32 @@ def test_lists_are_exact_where_single_precision_cannot_tell_scores_apart():
     assert (found == columns).all() and (vals == want).all()
 
 
+def test_lists_need_no_sorting_of_whole_blocks(monkeypatch):
+    # Made-up vectors of users and movies, some users without ratings, with all movies rated, or with a zero vector.
+    draw = np.random.default_rng(5)
+    ids, mat = np.arange(5000) * 2, draw.normal(size=(5000, 6)).astype(np.float32).astype(float)
+    vecs = draw.normal(size=(70, 6)).astype(np.float32)
+    rated = [ids[draw.integers(0, 5000, size)] for size in draw.integers(0, 900, 70)]
+    rated = [np.unique(r) for r in rated]
+    rated[3], rated[4], rated[5] = None, ids, ids[:-4]
+    vecs[6] = 0
+    sorted_rows = []
+    plain = scoring._top_columns
+    monkeypatch.setattr(scoring, "_top_columns", lambda s, kk: (sorted_rows.append(len(s)), plain(s, kk))[1])
+    kernel = scoring._make_top_k_kernel(SimpleNamespace(value=(ids, mat)), True, 1 << 14, 1.0)
+    users = pd.DataFrame({"user_id": np.arange(70), "features": list(vecs), "k": np.arange(70) % 12, "rated": rated})
+    got = pd.concat(kernel([users]))
+    scores = vecs.astype(float) @ mat.T
+    for u, r in enumerate(rated):
+        scores[u, [] if r is None else r // 2] = -np.inf
+        best = [c for c in np.lexsort((ids, -scores[u]))[:u % 12] if scores[u, c] > -np.inf]
+        mine = got[got["user_id"] == u]
+        assert mine["movie_id"].tolist() == ids[best].tolist()
+        assert mine["prediction"].tolist() == pytest.approx(scores[u, best].tolist(), rel=1e-14)
+    # Only users whose scores are all equal or left out.
+    assert sum(sorted_rows) < 10
+
+
 def test_unrated_pairs_lie_together_by_movie(spark, small_dir, monkeypatch):
     monkeypatch.setattr(scoring, "IDS_PER_LIST", 5)
     t = Tables(spark, small_dir)
