recommend_all_users: move ratings by user only, and score from Arrow arrays

Symptom: recommend_all_users spends much JVM time on moving ratings, and Python time on turning rows into objects before any score is computed.
Evidence: All ratings were shuffled by movie to mark the candidates among them, then again by user, though scoring passes over other movies anyway. Every vector and every list of rated movies became a Python object of its own.
Fix: Rated sets are collected straight from the ratings, with one shuffle. The scoring step reads vectors and rated lists of a batch as whole Arrow arrays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1889 -> 1454 s, shuffle 0.95 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.45 GB, longest task 111 -> 84 s, peak JVM execution memory of a task 241 -> 241 MB; at 6 GB of input CPU 11093 -> 6695 s, shuffle 5.77 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 116 -> 74 s, peak JVM execution memory of a task 241 -> 241 MB; with hot keys, at 1 GB of input CPU 2060 -> 1254 s, shuffle 0.85 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 139 -> 78 s, peak JVM execution memory of a task 274 -> 241 MB.

@@ -8,12 +8,12 @@ never needs those pairs as rows.  The plan here:
    against ``MAX_BROADCAST_BYTES`` before it is broadcast once to the
    executors.  Larger catalogs are processed in hash chunks of movies, each
    chunk checked and broadcast in turn, and the per-chunk winners merged.
-2. Each user's already-rated candidates are collected as a set.  The set is
+2. Each user's already-rated movies are collected as a set.  The set is
    built with ``collect_set`` after a map-side partial aggregation and is
-   bounded by the catalog size, so even a user holding a third of all ratings
-   costs at most one catalog's worth of ids.
-3. Users with their vectors and rated sets stream through ``mapInPandas`` in
-   Arrow batches.  Movies are looked at in blocks, longest vectors first, and
+   bounded by the number of different movies, so even a user holding a third
+   of all ratings costs at most that many ids.
+3. Users with their vectors and rated sets stream through ``mapInArrow`` in
+   batches.  Movies are looked at in blocks, longest vectors first, and
    rated movies are masked.  As no score exceeds the product of both vectors'
    lengths, a user is done once no movie that is left can enter their k best.
    Ties are broken exactly by the lower movie id.  Only k rows per user leave
@@ -29,6 +29,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,16 +68,19 @@ IDS_PER_LIST = 10_000
 # --------------------------------------------------------------------------- candidate matrix
 
 
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Factor vectors as the rows of a float64 matrix."""
+    if pc.count_distinct(pc.list_value_length(vectors), mode="all").as_py() > 1:
+        raise ValueError("factor vectors differ in length")
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return values.reshape(len(vectors), len(values) // max(1, len(vectors)))
+
+
 def _collect_candidates(movies: DataFrame):
     """(sorted movie ids, float64 matrix) of a size-checked candidate table."""
     table = movies.select("movie_id", "features").toArrow()
     ids = table.column("movie_id").to_numpy(zero_copy_only=False).astype(np.int64)
-    lists = table.column("features").combine_chunks()
-    values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    rank = len(values) // len(ids) if len(ids) else 0
-    if rank * len(ids) != len(values):
-        raise ValueError("factor vectors of the candidate movies differ in length")
-    mat = values.reshape(len(ids), rank)
+    mat = _matrix(table.column("features").combine_chunks())
     order = np.argsort(ids, kind="stable")
     return ids[order], mat[order]
 
@@ -115,14 +120,12 @@ def _top_columns(scores: np.ndarray, kk: int):
     return np.take_along_axis(idx, order, 1), np.take_along_axis(vals, order, 1)
 
 
-def _rated_mask_positions(rated_lists, ids: np.ndarray):
+def _rated_mask_positions(rated: pa.ListArray, ids: np.ndarray):
     """(row, column) positions of rated candidates for a block of users."""
-    lens = np.fromiter((0 if r is None else len(r) for r in rated_lists), dtype=np.int64,
-                       count=len(rated_lists))
-    if lens.sum() == 0 or len(ids) == 0:
+    flat = rated.flatten().to_numpy(zero_copy_only=False)
+    if len(flat) == 0 or len(ids) == 0:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    flat = np.concatenate([np.asarray(r, dtype=np.int64) for r in rated_lists if r is not None and len(r)])
-    rows = np.repeat(np.arange(len(rated_lists)), lens)
+    rows = np.repeat(np.arange(len(rated)), pc.list_value_length(rated).fill_null(0).to_numpy(zero_copy_only=False))
     pos = np.clip(np.searchsorted(ids, flat), 0, len(ids) - 1)
     hit = ids[pos] == flat
     return rows[hit], pos[hit]
@@ -273,21 +276,20 @@ def _make_top_k_kernel(bc, has_rated: bool, block_cells: int, share: float):
             rough_t = None
         place = np.empty(m, np.int64)
         place[order] = np.arange(m)
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            if len(batch) == 0:
                 continue
-            users = pdf["user_id"].to_numpy(np.int64)
-            vecs = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            ks = pdf["k"].to_numpy(np.int64)
-            ids_each = max(1, ks.max()) + (pdf["rated"].str.len().mean() if has_rated else 0)
+            users, ks = batch["user_id"].to_numpy(), batch["k"].to_numpy().astype(np.int64)
+            vecs = _matrix(batch["features"])
+            ids_each = max(1, ks.max()) + (len(batch["rated"].flatten()) // len(batch) if has_rated else 0)
             block = int(np.clip(USER_BLOCK_IDS // ids_each, *USER_BLOCKS))
-            for s in range(0, len(pdf), block):
-                e = min(s + block, len(pdf))
-                rated = _rated_mask_positions(pdf["rated"].to_numpy()[s:e], by_id) if has_rated else None
+            for s in range(0, len(batch), block):
+                e = min(s + block, len(batch))
+                rated = _rated_mask_positions(batch["rated"][s:e], by_id) if has_rated else None
                 found, vals, keff, _ = _top_by_bound(
                     vecs[s:e], ks[s:e], rated, ids, mat_t, place, starts, longest, share, rough_t, block_cells)
                 r_i, pos = np.nonzero(np.arange(found.shape[1])[None, :] < keff[:, None])
-                yield pd.DataFrame({
+                yield pa.RecordBatch.from_pydict({
                     "user_id": users[s:e][r_i],
                     "rank": (pos + 1).astype(np.int32),
                     "movie_id": found[r_i, pos],
@@ -326,7 +328,7 @@ def top_k_per_user(users: DataFrame, candidates: DataFrame, *, rated: bool = Fal
     for chunk in chunks:
         bc = spark.sparkContext.broadcast(_collect_candidates(chunk))
         kernel = _make_top_k_kernel(bc, rated, block_cells, NEAR_COSINE if approximate else 1.0)
-        outputs.append(users.mapInPandas(kernel, schemas.RECOMMENDATIONS))
+        outputs.append(users.mapInArrow(kernel, schemas.RECOMMENDATIONS))
     if len(outputs) == 1:
         return outputs[0]
     merged = outputs[0]
@@ -347,16 +349,14 @@ def catalog_candidates(movie_factors: DataFrame, movies: DataFrame) -> DataFrame
         .select(F.col("id").alias("movie_id"), "features")
 
 
-def rated_candidate_sets(pairs: DataFrame, candidate_ids: DataFrame) -> DataFrame:
-    """Per rater: ``rated`` = distinct candidate movies among their stored pairs.
+def rated_candidate_sets(pairs: DataFrame) -> DataFrame:
+    """Per rater: ``rated`` = distinct movies of their stored pairs, to leave out of the candidates.
 
-    Every rater gets a row (an empty set when none of their movies is a
-    candidate).  ``collect_set`` deduplicates map-side, so a user's set never
-    exceeds the candidate count, however many rows they hold.
+    Movies that are no candidates stay in, as scoring passes over them; so the pairs
+    need not be moved by movie first.  ``collect_set`` deduplicates map-side, so a user's
+    set never exceeds the number of different movies, however many rows they hold.
     """
-    flagged = pairs.join(candidate_ids.select("movie_id", F.lit(True).alias("_cand")), "movie_id", "left")
-    return flagged.groupBy("user_id").agg(
-        F.collect_set(F.when(F.col("_cand"), F.col("movie_id"))).alias("rated"))
+    return pairs.groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
 
 
 def _with_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
@@ -416,7 +416,7 @@ def recommend_for_raters(t: Tables, k: int = 10, user_factors: DataFrame | None
     uf = user_factors if user_factors is not None else t.user_factors
     mf = movie_factors if movie_factors is not None else t.movie_factors
     cands = catalog_candidates(mf, t.movies)
-    sets = rated_candidate_sets(lookups.rated_pairs(t), cands)
+    sets = rated_candidate_sets(lookups.rated_pairs(t))
     users = sets.join(uf.select(F.col("id").alias("user_id"), "features"), "user_id") \
         .withColumn("k", F.lit(k))
     recs = top_k_per_user(users, cands, rated=True, approximate=approximate)
@@ -463,7 +463,7 @@ def recommend_users(t: Tables, requests: DataFrame, user_factors: DataFrame | No
     mf = movie_factors if movie_factors is not None else t.movie_factors
     cands = catalog_candidates(mf, t.movies)
     pairs = lookups.rated_pairs(t).join(requests.select("user_id"), "user_id", "left_semi")
-    sets = rated_candidate_sets(pairs, cands)
+    sets = rated_candidate_sets(pairs)
     users = (requests.join(uf.select(F.col("id").alias("user_id"), "features"), "user_id")
              .join(sets, "user_id", "left"))
     recs = top_k_per_user(users, cands, rated=True)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,7 +186,7 @@ def test_lists_need_no_sorting_of_whole_blocks(monkeypatch):
     monkeypatch.setattr(scoring, "_top_columns", lambda s, kk: (sorted_rows.append(len(s)), plain(s, kk))[1])
     kernel = scoring._make_top_k_kernel(SimpleNamespace(value=(ids, mat)), True, 1 << 14, 1.0)
     users = pd.DataFrame({"user_id": np.arange(70), "features": list(vecs), "k": np.arange(70) % 12, "rated": rated})
-    got = pd.concat(kernel([users]))
+    got = pa.Table.from_batches(kernel([pa.RecordBatch.from_pandas(users)])).to_pandas()
     scores = vecs.astype(float) @ mat.T
     for u, r in enumerate(rated):
         scores[u, [] if r is None else r // 2] = -np.inf
@@ -197,6 +198,31 @@ def test_lists_need_no_sorting_of_whole_blocks(monkeypatch):
     assert sum(sorted_rows) < 10
 
 
+def test_ratings_are_moved_by_user_only(spark, small_dir):
+    # Made-up ratings: repeated, without a movie, and of movies that are no candidates.
+    t = Tables(spark, small_dir)
+    user, other = [r.id for r in t.user_factors.orderBy("id").limit(2).collect()]
+    best = [r.movie_id for r in scoring.top_k(t).where(F.col("user_id") == user).orderBy("rank").collect()]
+    rows = [(user, best[0]), (user, best[0]), (user, None), (user, -5), (user, best[2]), (other, -5), (-1, best[0])]
+    made = spark.createDataFrame(
+        [(u, m, 3.0, 0) for u, m in rows], "user_id long, movie_id long, rating double, rated_epoch long")
+    t = t.with_tables(ratings=made, new_ratings=made.limit(0), movies=t.movie_factors.select(
+        F.col("id").alias("movie_id"), F.lit("A title").alias("title")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        lists = scoring.recommend_all_users(t)
+        plan = lists._jdf.queryExecution().executedPlan().toString()
+        found = lists.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.user_id for r in found} == {user, other}
+    mine = [r.movie_id for r in sorted(found, key=lambda r: r.rank) if r.user_id == user]
+    assert mine[:8] == [best[1], *best[3:]] and len(mine) == 10
+    # Only the lists and the titles they get.
+    assert plan.count("hashpartitioning(movie_id") == 2
+
+
 def test_unrated_pairs_lie_together_by_movie(spark, small_dir, monkeypatch):
     monkeypatch.setattr(scoring, "IDS_PER_LIST", 5)
     t = Tables(spark, small_dir)
